@@ -1,8 +1,8 @@
-"""Currency rules that use the business-unit reference list."""
+"""Currency rules that use the business-unit reference list, and currency imputation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.operators.joins import broadcast_if_small
@@ -20,3 +20,89 @@ def fill_from_unit_currency(lines: DataFrame, units: DataFrame) -> DataFrame:
     joined = lines.join(broadcast_if_small(homes), lines["business_unit"] == F.col("_bu"), "left")
     filled = F.coalesce(F.col("functional_currency_code"), F.col("_home"), F.lit(CHECK_BU_MAPPING))
     return joined.withColumn("functional_currency_code", filled).select(*lines.columns)
+
+
+# --- currency imputation ---------------------------------------------------------------
+
+# Back-off levels of the imputation model, most specific first.
+MODEL_LEVELS: tuple[tuple[str, ...], ...] = (
+    ("_unit", "gl_account_number", "source"),
+    ("_unit", "gl_account_number"),
+    ("_unit",),
+)
+
+
+def normalised_unit(c: Column) -> Column:
+    """Business unit code for matching: upper case with spaces and punctuation removed, so
+    ``bu07``, ``BU07 `` and ``BU-07`` are one unit."""
+    return F.regexp_replace(F.upper(F.trim(c)), r"[^A-Z0-9]", "")
+
+
+def normalised_code(c: Column) -> Column:
+    """Currency code for learning: trimmed, upper case, blank as NULL."""
+    return F.nullif(F.upper(F.trim(c)), F.lit(""))
+
+
+def fit_currency_model(lines: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """Learn, per back-off level, the most frequent currency of each key.
+
+    Each level is one grouped count and one per-key ``max_by``: partial aggregates, so a
+    unit holding most lines costs one row per task. Ties go to the larger count, then the
+    smaller code, so fits are deterministic. Returns one table per level with columns
+    ``*keys, _code_<i>, _conf_<i>`` where the confidence is the share of the key's lines.
+    """
+    labelled = lines.select(
+        normalised_unit(F.col("business_unit")).alias("_unit"),
+        "gl_account_number",
+        "source",
+        normalised_code(F.col("functional_currency_code")).alias("_code"),
+    ).where(F.col("_code").isNotNull())
+    models = {}
+    for i, keys in enumerate(MODEL_LEVELS):
+        counts = labelled.groupBy(*keys, "_code").agg(F.count(F.lit(1)).alias("_n"))
+        models[keys] = counts.groupBy(*keys).agg(
+            F.max_by("_code", F.struct(F.col("_n"), F.reverse(F.col("_code")).alias("_tie"))).alias(f"_code_{i}"),
+            (F.max("_n") / F.sum("_n")).alias(f"_conf_{i}"),
+        )
+    return models
+
+
+def predict_currency(
+    lines: DataFrame, models: dict[tuple[str, ...], DataFrame], units: DataFrame | None = None
+) -> DataFrame:
+    """Predict a currency for each line from the most specific level that knows its key.
+
+    Falls back to the unit's home currency from ``units`` and finally to the most common
+    code overall. Adds ``predicted_code``, ``confidence`` and ``model_level`` (0 is the most
+    specific; ``home`` and ``global`` name the fallbacks).
+    """
+    scored = lines.withColumn("_unit", normalised_unit(F.col("business_unit")))
+    codes, confs, levels = [], [], []
+    for i, keys in enumerate(MODEL_LEVELS):
+        scored = scored.join(models[keys], list(keys), "left")
+        codes.append(F.col(f"_code_{i}"))
+        confs.append(F.col(f"_conf_{i}"))
+        levels.append(F.when(F.col(f"_code_{i}").isNotNull(), F.lit(str(i))))
+    if units is not None:
+        homes = units.select(normalised_unit(F.col("bu_code")).alias("_unit"), F.col("home_currency").alias("_home"))
+        scored = scored.join(broadcast_if_small(homes.dropDuplicates(["_unit"])), "_unit", "left")
+        codes.append(F.col("_home"))
+        confs.append(F.when(F.col("_home").isNotNull(), F.lit(None).cast("double")))
+        levels.append(F.when(F.col("_home").isNotNull(), F.lit("home")))
+    overall = models[MODEL_LEVELS[-1]]
+    top = overall.select(F.max_by(F.col("_code_2"), F.col("_conf_2")).alias("_g")).scalar()
+    codes.append(top)
+    levels.append(F.lit("global"))
+    return scored.select(
+        *lines.columns,
+        F.coalesce(*codes).alias("predicted_code"),
+        F.coalesce(*confs).alias("confidence"),
+        F.coalesce(*levels).alias("model_level"),
+    )
+
+
+def impute_currency(lines: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """Fit on lines with a code and predict for lines without one."""
+    models = fit_currency_model(lines)
+    missing_code = lines.where(normalised_code(F.col("functional_currency_code")).isNull())
+    return predict_currency(missing_code, models, units)

@@ -67,3 +67,40 @@ def running_last(
         .withColumn(output, F.coalesce(F.col("_local_last"), F.col("_carry")))
         .drop("_local_last", "_carry")
     )
+
+
+def fixed_blocks(order: str, width: int = ROWS_PER_BLOCK) -> Column:
+    """Block number for an ordering that restarts per key (such as a line number): fixed
+    ranges of ``width`` values, so one key's block never exceeds ``width`` rows."""
+    return F.floor(F.col(order) / F.lit(width)).cast("long")
+
+
+def running_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    flag: str,
+    output: str,
+    block: str,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Add ``output``: how many rows of the same key before the current one (``inclusive``:
+    up to and including it), in ``order``, have ``flag`` true.
+
+    Same two-level shape as :func:`running_last`: a window inside each (key, block) plus the
+    total of all earlier blocks of the key.
+    """
+    frame_end = 0 if inclusive else -1
+    counted = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
+    local_w = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = df.withColumn("_local_n", F.coalesce(F.sum(counted).over(local_w), F.lit(0)))
+
+    summary = df.groupBy(*keys, block).agg(F.sum(counted).alias("_block_n"))
+    carry_w = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, block, F.coalesce(F.sum("_block_n").over(carry_w), F.lit(0)).alias("_carry_n"))
+
+    return (
+        local.join(carry, [*keys, block], "left")
+        .withColumn(output, (F.col("_local_n") + F.col("_carry_n")).cast("long"))
+        .drop("_local_n", "_carry_n")
+    )
