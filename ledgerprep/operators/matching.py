@@ -18,16 +18,25 @@ then the highest score, then the lowest position; other columns keep their label
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.similarity import best_candidate, scores_against
 from ledgerprep.functions.text import clean_label
 from ledgerprep.schema import CANONICAL_NAMES, MATCH_THRESHOLD, vocabulary
 
-_NAMES = F.array(*[F.lit(n) for n in CANONICAL_NAMES])
-_LOWER_NAMES = F.array(*[F.lit(n.lower()) for n in CANONICAL_NAMES])
-_CANDIDATE_NAMES = F.array(*[F.lit(name) for _, name, _ in vocabulary()])
+
+
+def _names() -> Column:
+    return F.array(*[F.lit(n) for n in CANONICAL_NAMES])
+
+
+def _lower_names() -> Column:
+    return F.array(*[F.lit(n.lower()) for n in CANONICAL_NAMES])
+
+
+def _candidate_names() -> Column:
+    return F.array(*[F.lit(name) for _, name, _ in vocabulary()])
 
 
 def clean_labels(columns: DataFrame, label: str = "header") -> DataFrame:
@@ -41,17 +50,19 @@ def match_labels(labels: DataFrame, label: str = "header", threshold: float = MA
     Call it on distinct labels: scoring is the costly step and depends on the label alone.
     """
     cleaned = clean_label(F.col(label))
-    exact_pos = F.array_position(_LOWER_NAMES, cleaned)
+    exact_pos = F.array_position(_lower_names(), cleaned)
     best = best_candidate(threshold)(cleaned)
     with_best = labels.withColumn("_exact_pos", exact_pos).withColumn(
         "_best", F.when(F.col("_exact_pos") == 0, best)
     )
-    fuzzy_match = F.element_at(_CANDIDATE_NAMES, F.col("_best.priority") + 1)
+    # Guard the lookup: a NULL index into a literal array must stay NULL.
+    priority = F.col("_best.priority")
+    fuzzy_match = F.when(priority.isNotNull(), F.element_at(_candidate_names(), priority + 1))
     return (
         with_best.withColumn("exact", F.col("_exact_pos") > 0)
         .withColumn(
             "match",
-            F.when(F.col("exact"), F.element_at(_NAMES, F.col("_exact_pos").cast("int"))).otherwise(fuzzy_match),
+            F.when(F.col("exact"), F.element_at(_names(), F.col("_exact_pos").cast("int"))).otherwise(fuzzy_match),
         )
         .withColumn("score", F.when(F.col("exact"), F.lit(1.0)).otherwise(F.col("_best.score")))
         .drop("_exact_pos", "_best")
@@ -76,7 +87,7 @@ def similarity_scores(columns: DataFrame, label: str = "header") -> DataFrame:
     return scored.select(
         label,
         F.posexplode("_scores").alias("_i", "score"),
-    ).select(label, F.element_at(_NAMES, F.col("_i") + 1).alias("canonical_name"), "score")
+    ).select(label, F.element_at(_names(), F.col("_i") + 1).alias("canonical_name"), "score")
 
 
 def ranked_columns(columns: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -108,7 +119,7 @@ def extract_missing_fields(columns: DataFrame, threshold: float = MATCH_THRESHOL
     conformed = conform_headers(columns, threshold)
     per_extract = conformed.groupBy("extract_id").agg(F.collect_set("column_name").alias("_names"))
     return per_extract.select(
-        "extract_id", F.explode(F.array_except(_NAMES, F.col("_names"))).alias("canonical_name")
+        "extract_id", F.explode(F.array_except(_names(), F.col("_names"))).alias("canonical_name")
     )
 
 
