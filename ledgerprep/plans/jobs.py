@@ -160,7 +160,7 @@ def preview_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     rows and a negative ``n`` is an error. Which rows come back is not specified."""
     if n < 0:
         raise ValueError(f"n must not be negative, got {n}")
-    head = journal_lines(spark, data_dir).limit(n)
+    head = journal_lines(spark, data_dir, spread=False).limit(n)
     return head.select("extract_id", "row_num", json_record(head).alias("record"))
 
 

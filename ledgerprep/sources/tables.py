@@ -31,6 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered journal lines, columns in journal order."""
-    return read_table(spark, data_dir, "journal_lines").select(*JOURNAL_COLUMNS)
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer splits than cores.
+
+    Parquet splits only at row-group boundaries, so a small table written as one row group
+    is read by one task and every per-row step after it (date parsing, regex checks) runs
+    on one core. A round-robin repartition fixes that. Large inputs have far more splits
+    than cores, so for them this is a no-op and adds no shuffle. Column pruning and filters
+    still reach the scan below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def journal_lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Delivered journal lines, columns in journal order.
+
+    ``spread=False`` keeps the plain scan, for callers that read only a few rows (a limit
+    is pushed into the scan only when no shuffle sits in between).
+    """
+    lines = read_table(spark, data_dir, "journal_lines").select(*JOURNAL_COLUMNS)
+    return spread_if_undersplit(lines) if spread else lines
