@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerprep.functions.text import qcol
 
-# NULL stays a JSON null instead of being dropped; timestamps are ISO-8601 in UTC.
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "dateFormat": "yyyy-MM-dd",
-}
+# NULL stays a JSON null instead of being dropped; dates are ISO text.
+JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
+
+
+def iso_utc(ts: Column, session_time_zone: str) -> Column:
+    """ISO-8601 text of a timestamp in UTC, with microseconds only when there are any:
+    ``2023-04-29T05:58:43Z``, ``2023-04-29T05:58:43.882000Z``. The result does not depend on
+    the session time zone."""
+    wall = F.date_format(F.to_utc_timestamp(ts, session_time_zone), "yyyy-MM-dd'T'HH:mm:ss")
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    fraction = F.when(micros != 0, F.format_string(".%06d", micros)).otherwise(F.lit(""))
+    return F.when(ts.isNotNull(), F.concat(wall, fraction, F.lit("Z")))
 
 
 def json_record(df: DataFrame) -> Column:
     """One JSON object per row with every column as a key, in table order."""
-    return F.to_json(F.struct(*[qcol(c) for c in df.columns]), JSON_OPTIONS)
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    fields = []
+    for field in df.schema.fields:
+        c = qcol(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            c = iso_utc(c, tz)
+        fields.append(c.alias(field.name))
+    return F.to_json(F.struct(*fields), JSON_OPTIONS)
