@@ -67,11 +67,16 @@ def _with_currency_rule(df: DataFrame, column: str, single: bool, unmapped: bool
         return df
     only = single_code(df, column)
     code = qcol(column)
-    result = code
-    if single:
-        result = F.coalesce(only, result)
-    if unmapped and unit in df.columns:
-        result = F.when(only.isNull() & code.isNull(), F.lit(CHECK_BU_MAPPING)).otherwise(result)
+    flag = unmapped and unit in df.columns
+    # Each branch references the subquery once, so it runs once.
+    if single and flag:
+        result = F.coalesce(only, code, F.lit(CHECK_BU_MAPPING))
+    elif single:
+        result = F.coalesce(only, code)
+    elif flag:
+        result = F.coalesce(code, F.when(only.isNull(), F.lit(CHECK_BU_MAPPING)))
+    else:
+        return df
     return df.withColumn(column, result)
 
 

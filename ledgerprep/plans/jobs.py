@@ -54,7 +54,7 @@ def empty_rows_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``journal`` and ``row_counts`` (``rows_in, rows_kept``).
     """
     out = _folder(spark, "empty_rows", output_dir)
-    lines = journal_lines(spark, data_dir)
+    lines = journal_lines(spark, data_dir, spread=True)
     flagged = rows.flag_empty_rows(lines)
     counts = Observation("row_counts")
     observed = flagged.observe(
@@ -71,14 +71,14 @@ def empty_rows_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def format_dates_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise period, effective date and entry date to dates and write the table."""
     out = _folder(spark, "format_dates", output_dir)
-    _write(normalise_date_columns(journal_lines(spark, data_dir)), os.path.join(out, "journal"))
+    _write(normalise_date_columns(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
     return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
 
 
 def numeric_fields_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Format amounts as ``1,234.57`` display text and write the table."""
     out = _folder(spark, "numeric_fields", output_dir)
-    formatted = format_float_grouped(journal_lines(spark, data_dir), ["functional_amount"], 2)
+    formatted = format_float_grouped(journal_lines(spark, data_dir, spread=True), ["functional_amount"], 2)
     _write(formatted, os.path.join(out, "journal"))
     return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
 
@@ -91,7 +91,7 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     the critical-field counts equal those of the input.
     """
     out = _folder(spark, "handle_missing", output_dir)
-    _write(missing.handle_missing(journal_lines(spark, data_dir)), os.path.join(out, "journal"))
+    _write(missing.handle_missing(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
     cleaned = _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
     _write(audit.critical_field_report(cleaned), os.path.join(out, "critical_fields"))
     _write(audit.null_profile(cleaned), os.path.join(out, "null_profile"))
@@ -99,19 +99,18 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return cleaned
 
 
-def clean_journal(lines: DataFrame) -> DataFrame:
-    """The full cleaning chain before display formatting.
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Per-line cleaning before the whole-table currency rule and display formatting.
 
     Empty rows go first, so fills cannot make them look filled; then dates are parsed, a
-    missing period takes the effective month, amounts are coerced, the whole-table currency
-    rule runs over the kept rows, and missing sources and preparers become ``Unknown``.
+    missing period takes the effective month, amounts are coerced, and missing sources and
+    preparers become ``Unknown``.
     """
     return (
         lines.transform(rows.drop_empty_rows)
         .transform(normalise_date_columns)
         .transform(fill_period_from_effective)
         .transform(missing.coerce_amount)
-        .transform(missing.fill_currency)
         .transform(missing.fill_unknown)
     )
 
@@ -119,22 +118,38 @@ def clean_journal(lines: DataFrame) -> DataFrame:
 def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """End-to-end cleaning of all delivered journal lines.
 
-    Writes ``staged`` (cleaned, amounts as numbers), ``journal`` (amounts as display text),
-    ``records`` (one JSON object per cleaned line), and the findings ``critical_fields``,
-    ``null_profile``, ``imbalanced_journals`` (exact, from numeric amounts) and
-    ``row_counts``. The staged table is written once and every later output reads it.
+    Writes ``staged`` (per-line cleaning, numeric amounts), ``journal`` (the currency rule
+    applied over the kept lines, amounts as display text), ``records`` (one JSON object per
+    cleaned line), and the findings ``row_counts``, ``critical_fields``, ``null_profile`` and
+    ``imbalanced_journals`` (exact, from numeric amounts).
+
+    The raw input is scanned once: row counts are observed while ``staged`` is written, and
+    the whole-table currency rule reads only the currency column of ``staged``.
     """
     out = _folder(spark, "journal_cleaning", output_dir)
-    lines = journal_lines(spark, data_dir)
-    _write(audit.row_count_audit(lines), os.path.join(out, "row_counts"))
-    _write(clean_journal(lines), os.path.join(out, "staged"))
-    staged = _read(spark, os.path.join(out, "staged")).select(*JOURNAL_COLUMNS)
+    lines = journal_lines(spark, data_dir, spread=True)
+    counts = Observation("row_counts")
+    empty = rows.empty_row(lines)
+    observed = lines.observe(
+        counts,
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(~empty).alias("rows_kept"),
+        F.count_if(empty).alias("rows_flagged"),
+        F.count_if(rows.required_present(lines)).alias("rows_strict"),
+    )
+    _write(clean_lines(observed), os.path.join(out, "staged"))
+    measured = counts.get
+    spark.createDataFrame(
+        [tuple(measured[k] for k in ("rows_in", "rows_kept", "rows_flagged", "rows_strict"))],
+        "rows_in bigint, rows_kept bigint, rows_flagged bigint, rows_strict bigint",
+    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
 
-    _write(audit.critical_field_report(staged), os.path.join(out, "critical_fields"))
-    _write(audit.null_profile(staged), os.path.join(out, "null_profile"))
-    _write(audit.imbalanced_journals(staged), os.path.join(out, "imbalanced_journals"))
+    cleaned = missing.fill_currency(_read(spark, os.path.join(out, "staged")).select(*JOURNAL_COLUMNS))
+    _write(audit.critical_field_report(cleaned), os.path.join(out, "critical_fields"))
+    _write(audit.null_profile(cleaned), os.path.join(out, "null_profile"))
+    _write(audit.imbalanced_journals(cleaned), os.path.join(out, "imbalanced_journals"))
 
-    display = staged.withColumn("functional_amount", format_grouped(F.col("functional_amount"), 2))
+    display = cleaned.withColumn("functional_amount", format_grouped(F.col("functional_amount"), 2))
     _write(display, os.path.join(out, "journal"))
     journal = _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
     journal.select(json_record(journal).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
@@ -145,7 +160,7 @@ def json_records_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write every journal line as one JSON object per line; return ``extract_id, row_num,
     record`` read back from the written files."""
     out = _folder(spark, "json_records", output_dir)
-    lines = journal_lines(spark, data_dir)
+    lines = journal_lines(spark, data_dir, spread=True)
     lines.select(json_record(lines).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
     written = spark.read.text(os.path.join(out, "records"))
     return written.select(
@@ -160,7 +175,7 @@ def preview_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     rows and a negative ``n`` is an error. Which rows come back is not specified."""
     if n < 0:
         raise ValueError(f"n must not be negative, got {n}")
-    head = journal_lines(spark, data_dir, spread=False).limit(n)
+    head = journal_lines(spark, data_dir).limit(n)
     return head.select("extract_id", "row_num", json_record(head).alias("record"))
 
 
@@ -168,7 +183,7 @@ def quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Split non-empty lines into ``clean`` and ``quarantine`` (with ``reasons``); every kept
     line lands in exactly one. Returns the quarantine read back."""
     out = _folder(spark, "quarantine", output_dir)
-    judged = audit.with_quarantine_reasons(journal_lines(spark, data_dir))
+    judged = audit.with_quarantine_reasons(journal_lines(spark, data_dir, spread=True))
     _write(judged, os.path.join(out, "judged"))
     written = _read(spark, os.path.join(out, "judged"))
     _write(written.where(F.size("reasons") == 0).drop("reasons"), os.path.join(out, "clean"))
@@ -207,7 +222,7 @@ def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str
     winners = extracts.groupBy("file_name").agg(
         F.max_by("extract_id", F.struct("received_at", "extract_id")).alias("extract_id")
     )
-    lines = journal_lines(spark, data_dir)
+    lines = journal_lines(spark, data_dir, spread=True)
     merged = lines.join(winners, "extract_id", "inner")
     _write(merged, os.path.join(out, "journal"), partition_by=["file_name"], partitionOverwriteMode="dynamic")
     return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)

@@ -75,7 +75,7 @@ def handled_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective date text and the date read from it."""
-    lines = journal_lines(spark, data_dir).select("extract_id", "row_num", "effective_date")
+    lines = journal_lines(spark, data_dir, spread=True).select("extract_id", "row_num", "effective_date")
     return parse_dates(lines, "effective_date", "parsed_date")
 
 
@@ -164,11 +164,11 @@ def zeroed_amount_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.date_parse_failures(journal_lines(spark, data_dir))
+    return audit.date_parse_failures(journal_lines(spark, data_dir, spread=True))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.quarantine_bad_lines(journal_lines(spark, data_dir))
+    return audit.quarantine_bad_lines(journal_lines(spark, data_dir, spread=True))
 
 
 def unit_currency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,12 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
     return df
 
 
-def journal_lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def journal_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Delivered journal lines, columns in journal order.
 
-    ``spread=False`` keeps the plain scan, for callers that read only a few rows (a limit
-    is pushed into the scan only when no shuffle sits in between).
+    ``spread=True`` is for queries with heavy per-row work (date parsing): see
+    :func:`spread_if_undersplit`. Light queries keep the plain scan, whose partial
+    aggregates and limits sit directly on it.
     """
     lines = read_table(spark, data_dir, "journal_lines").select(*JOURNAL_COLUMNS)
     return spread_if_undersplit(lines) if spread else lines
