@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,3 +41,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A folder, unique to this run, under the work folder for one job's outputs."""
     return os.path.join(work_dir(spark), job_name, uuid.uuid4().hex)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage so later steps that read ``df`` several times do not recompute it,
+    and a lost executor costs a re-read instead of a recomputation. Uses a reliable
+    checkpoint in the work folder (see :func:`work_dir`), never executor-local storage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

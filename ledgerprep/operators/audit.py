@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.amounts import amount_value, coerced_amount, exact_total, is_zeroed_amount, money
 from ledgerprep.functions.dates import parse_mixed_date
 from ledgerprep.functions.text import blank, clean_label, qcol
-from ledgerprep.operators.rows import drop_empty_rows, empty_row, missing_columns, required_present
+from ledgerprep.operators.rows import any_null, drop_empty_rows, empty_row, missing_columns, required_present
 from ledgerprep.schema import CRITICAL_FIELDS, JOURNAL_FIELDS, REQUIRED_FIELDS
 
 
@@ -57,10 +57,7 @@ def critical_field_report_by_extract(df: DataFrame, fields: Sequence[str] = CRIT
 
 def missing_critical_lines(df: DataFrame) -> DataFrame:
     """Lines missing a critical field: ``extract_id, row_num, missing_columns``."""
-    return (
-        df.select("extract_id", "row_num", missing_columns(df).alias("missing_columns"))
-        .where(F.col("missing_columns") != F.lit(""))
-    )
+    return df.where(any_null(df)).select("extract_id", "row_num", missing_columns(df).alias("missing_columns"))
 
 
 # --- null profiles ---------------------------------------------------------------------

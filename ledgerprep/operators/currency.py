@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.config import materialise
 from ledgerprep.operators.joins import broadcast_if_small
 from ledgerprep.schema import CHECK_BU_MAPPING
 
@@ -46,10 +47,12 @@ def normalised_code(c: Column) -> Column:
 def fit_currency_model(lines: DataFrame) -> dict[tuple[str, ...], DataFrame]:
     """Learn, per back-off level, the most frequent currency of each key.
 
-    Each level is one grouped count and one per-key ``max_by``: partial aggregates, so a
-    unit holding most lines costs one row per task. Ties go to the larger count, then the
-    smaller code, so fits are deterministic. Returns one table per level with columns
-    ``*keys, _code_<i>, _conf_<i>`` where the confidence is the share of the key's lines.
+    One scan counts lines per (key, code) for every level at once with grouping sets; the
+    small count table is materialised and each level then keeps, per key, its most frequent
+    code (ties to the smaller code, so fits are deterministic) and that code's share of the
+    key's lines as confidence. Both steps are partial aggregates, so a unit holding most
+    lines costs one row per task. Returns one table per level with columns
+    ``*keys, _code_<i>, _conf_<i>``.
     """
     labelled = lines.select(
         normalised_unit(F.col("business_unit")).alias("_unit"),
@@ -57,12 +60,22 @@ def fit_currency_model(lines: DataFrame) -> dict[tuple[str, ...], DataFrame]:
         "source",
         normalised_code(F.col("functional_currency_code")).alias("_code"),
     ).where(F.col("_code").isNotNull())
+    all_keys = list(MODEL_LEVELS[0])
+    sets = [list(keys) + ["_code"] for keys in MODEL_LEVELS] + [["_code"]]
+    counts = materialise(
+        labelled.groupingSets(sets, *all_keys, "_code").agg(
+            F.grouping_id().alias("_level_id"), F.count(F.lit(1)).alias("_n")
+        )
+    )
     models = {}
-    for i, keys in enumerate(MODEL_LEVELS):
-        counts = labelled.groupBy(*keys, "_code").agg(F.count(F.lit(1)).alias("_n"))
-        models[keys] = counts.groupBy(*keys).agg(
-            F.max_by("_code", F.struct(F.col("_n"), F.reverse(F.col("_code")).alias("_tie"))).alias(f"_code_{i}"),
-            (F.max("_n") / F.sum("_n")).alias(f"_conf_{i}"),
+    for i, keys in enumerate(MODEL_LEVELS + ((),)):
+        # grouping_id sets one bit per grouping column left out, first column highest;
+        # the code column is last and always grouped.
+        level_id = sum(1 << (len(all_keys) - j) for j, k in enumerate(all_keys) if k not in keys)
+        level = counts.where(F.col("_level_id") == level_id)
+        most_frequent = F.min_by("_code", F.struct((-F.col("_n")).alias("_neg_n"), F.col("_code")))
+        models[keys] = level.groupBy(*keys).agg(
+            most_frequent.alias(f"_code_{i}"), (F.max("_n") / F.sum("_n")).alias(f"_conf_{i}")
         )
     return models
 
@@ -89,9 +102,8 @@ def predict_currency(
         codes.append(F.col("_home"))
         confs.append(F.when(F.col("_home").isNotNull(), F.lit(None).cast("double")))
         levels.append(F.when(F.col("_home").isNotNull(), F.lit("home")))
-    overall = models[MODEL_LEVELS[-1]]
-    top = overall.select(F.max_by(F.col("_code_2"), F.col("_conf_2")).alias("_g")).scalar()
-    codes.append(top)
+    overall = models[()]
+    codes.append(overall.select(F.first(overall.columns[0]).alias("_g")).scalar())
     levels.append(F.lit("global"))
     return scored.select(
         *lines.columns,

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.config import materialise
 from ledgerprep.operators.scan import order_blocks, running_last
 
 FOUND, NOT_FOUND = "found", "not_found"
@@ -155,6 +156,9 @@ def replay_with_state(catalog: DataFrame, requests: DataFrame, rows_per_block: i
     desc_missing = F.col("description").isNull()
     is_valid_create = (action == "create") & ~desc_missing
     base = base.withColumn("_settles", F.when(action == "delete", F.lit(False)).when(is_valid_create, F.lit(True)))
+    # Each running scan reads its input twice (in-block window and block summary); reading
+    # a checkpoint instead of re-running the scans and joins above keeps that cheap.
+    base = materialise(base)
     with_prior = running_last(base, ["name"], "seq", "_settles", "_prior", "_block")
     exists_before = F.coalesce(F.col("_prior"), F.col("_init_exists"), F.lit(False))
 
@@ -177,6 +181,7 @@ def replay_with_state(catalog: DataFrame, requests: DataFrame, rows_per_block: i
         .withColumn("present_after", present_after)
         .withColumn("_set_desc", F.when(F.col("status").isin(CREATED, UPDATED), F.col("description")))
     )
+    judged = materialise(judged)
     with_desc = running_last(judged, ["name"], "seq", "_set_desc", "_last_desc", "_block", inclusive=True)
     description_after = F.when(F.col("present_after"), F.coalesce(F.col("_last_desc"), F.col("_init_desc")))
     replayed = with_desc.select(

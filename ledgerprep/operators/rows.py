@@ -87,6 +87,18 @@ def missing_critical_rows(df: DataFrame, fields: Sequence[str] = CRITICAL_FIELDS
 
     Only NULL counts as missing; blank text is present. The journal itself is untouched.
     """
-    return df.withColumn("missing_columns", missing_columns(df, fields)).filter(
-        F.col("missing_columns") != F.lit("")
-    )
+    return df.filter(any_null(df, fields)).withColumn("missing_columns", missing_columns(df, fields))
+
+
+def any_null(df: DataFrame, fields: Sequence[str] = CRITICAL_FIELDS) -> Column:
+    """True when a listed field is NULL (an absent field counts as NULL).
+
+    Written as a plain OR of ``IS NULL`` tests so that Parquet scans receive it as a pushed
+    filter and skip row groups whose statistics show no NULLs.
+    """
+    if any(f not in df.columns for f in fields):
+        return F.lit(True)
+    cond = F.lit(False)
+    for f in fields:
+        cond = cond | qcol(f).isNull()
+    return cond
