@@ -241,3 +241,21 @@ def account_name_variants(df: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set(clean_label(F.col("gl_account_name")))).alias("names"))
         .select("gl_account_number", F.size("names").cast("bigint").alias("n_names"), "names")
     )
+
+
+def late_lines(df: DataFrame, min_lag_days: int = 60) -> DataFrame:
+    """Lines received at least ``min_lag_days`` after their effective date.
+
+    Columns: ``extract_id, row_num, je_number, effective_date`` (as read), ``received_day``
+    (UTC) and ``lag_days``. Lines whose effective date cannot be read are not judged.
+    """
+    effective = parse_mixed_date(F.col("effective_date"))
+    received = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / F.lit(86400)).cast("int"))
+    lagged = df.select(
+        "extract_id",
+        "row_num",
+        "je_number",
+        effective.alias("effective_date"),
+        received.alias("received_day"),
+    ).withColumn("lag_days", F.datediff("received_day", "effective_date"))
+    return lagged.where(F.col("lag_days") >= min_lag_days)

@@ -118,3 +118,44 @@ def impute_currency(lines: DataFrame, units: DataFrame | None = None) -> DataFra
     models = fit_currency_model(lines)
     missing_code = lines.where(normalised_code(F.col("functional_currency_code")).isNull())
     return predict_currency(missing_code, models, units)
+
+
+def imputation_accuracy(lines: DataFrame, units: DataFrame | None = None, holdout_share: int = 5) -> DataFrame:
+    """Held-out accuracy of the imputation model, per back-off level.
+
+    Lines that carry a code are split by a hash of ``(extract_id, row_num)``: one in
+    ``holdout_share`` is held out, the rest train the model, and the held-out lines are
+    predicted as if their code were missing. Columns: ``model_level, n_lines, n_correct,
+    accuracy``; the split is deterministic, so reruns agree.
+    """
+    coded = lines.where(normalised_code(F.col("functional_currency_code")).isNotNull())
+    held = F.pmod(F.xxhash64("extract_id", "row_num"), F.lit(holdout_share)) == 0
+    models = fit_currency_model(coded.where(~held))
+    predicted = predict_currency(coded.where(held), models, units)
+    hit = predicted["predicted_code"] == normalised_code(predicted["functional_currency_code"])
+    return (
+        predicted.groupBy("model_level")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(hit).alias("n_correct"))
+        .withColumn("accuracy", F.col("n_correct") / F.col("n_lines"))
+    )
+
+
+def home_currency_mismatches(lines: DataFrame, units: DataFrame) -> DataFrame:
+    """Lines whose currency differs from their unit's home currency, counted per unit and
+    code: ``business_unit, home_currency, currency_code, n_lines``.
+
+    Units and codes are compared after normalising case, spaces and punctuation, so only
+    real disagreements count; lines of units missing from the list are not judged.
+    """
+    homes = units.select(normalised_unit(F.col("bu_code")).alias("_unit"), F.col("home_currency").alias("home_currency"))
+    coded = lines.select(
+        "business_unit",
+        normalised_unit(F.col("business_unit")).alias("_unit"),
+        normalised_code(F.col("functional_currency_code")).alias("currency_code"),
+    ).where(F.col("currency_code").isNotNull())
+    joined = coded.join(broadcast_if_small(homes.dropDuplicates(["_unit"])), "_unit")
+    return (
+        joined.where(F.col("currency_code") != F.upper(F.col("home_currency")))
+        .groupBy("business_unit", "home_currency", "currency_code")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )

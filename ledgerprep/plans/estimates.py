@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerprep.operators import approx
-from ledgerprep.operators.currency import impute_currency
+from ledgerprep.operators.currency import imputation_accuracy, impute_currency
 from ledgerprep.sources.tables import journal_lines, read_table
 
 
@@ -42,3 +42,11 @@ def currency_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("confidence"),
         "model_level",
     )
+
+
+def currency_imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the currency imputation model per back-off level."""
+    lines = journal_lines(spark, data_dir).select(
+        "extract_id", "row_num", "business_unit", "gl_account_number", "source", "functional_currency_code"
+    )
+    return imputation_accuracy(lines, read_table(spark, data_dir, "business_units"))

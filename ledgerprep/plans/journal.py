@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerprep.functions.records import json_record
 from ledgerprep.operators import audit, formatting, missing, rows
-from ledgerprep.operators.currency import fill_from_unit_currency
+from ledgerprep.operators.currency import fill_from_unit_currency, home_currency_mismatches
 from ledgerprep.operators.dates import parse_dates
 from ledgerprep.sources.tables import journal_lines, read_table
 
@@ -180,3 +180,14 @@ def unit_currency_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = journal_lines(spark, data_dir).select("extract_id", "row_num", "business_unit", "functional_currency_code")
     units = read_table(spark, data_dir, "business_units")
     return fill_from_unit_currency(lines, units)
+
+
+def unit_home_currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose currency differs from their business unit's home currency, per unit."""
+    lines = journal_lines(spark, data_dir).select("business_unit", "functional_currency_code")
+    return home_currency_mismatches(lines, read_table(spark, data_dir, "business_units"))
+
+
+def late_line_report(spark: SparkSession, data_dir: str, min_lag_days: int = 60) -> DataFrame:
+    """Lines received two months or more after their effective date."""
+    return audit.late_lines(journal_lines(spark, data_dir, spread=True), min_lag_days)
