@@ -24,10 +24,10 @@ def work_dir(spark: SparkSession) -> str:
     is created and recorded as the session's checkpoint folder. A cluster session without
     the setting is an error: a machine-local folder would lose data with its executor.
     """
-    configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder on shared storage before running jobs that write"
@@ -38,6 +38,13 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    folder = work_dir(spark)
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+
+
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A folder, unique to this run, under the work folder for one job's outputs."""
     return os.path.join(work_dir(spark), job_name, uuid.uuid4().hex)
@@ -50,5 +57,5 @@ def materialise(df: DataFrame) -> DataFrame:
     and a lost executor costs a re-read instead of a recomputation. Uses a reliable
     checkpoint in the work folder (see :func:`work_dir`), never executor-local storage.
     """
-    work_dir(df.sparkSession)
+    _ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

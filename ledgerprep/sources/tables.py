@@ -40,8 +40,13 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
     than cores, so for them this is a no-op and adds no shuffle. Column pruning and filters
     still reach the scan below the repartition.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Remote (Spark Connect) sessions expose neither; leave the scan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
