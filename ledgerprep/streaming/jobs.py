@@ -29,7 +29,7 @@ from ledgerprep.operators.audit import missing_critical_lines
 from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
 from ledgerprep.schema import JOURNAL_COLUMNS, REQUIRED_FIELDS
 from ledgerprep.sources.csv_text import load_journal_records
-from ledgerprep.streaming.sinks import BATCH, ChangeLog, latest_rows, read_log
+from ledgerprep.streaming.sinks import BATCH, ChangeLog, latest_rows, log_exists, read_log
 
 
 def _paths(out_dir: str) -> tuple[str, str]:
@@ -218,23 +218,43 @@ def start_catalog_requests(
 ) -> StreamingQuery:
     """Apply catalog requests as they arrive, in seq order despite late arrivals.
 
-    Each micro-batch is appended to a request log; then every key the batch touched is
-    replayed from the catalog through all of its requests seen so far, and the resulting
-    statuses are logged. A late request therefore re-judges the later requests of its key;
-    the latest logged status of each request is the one a full replay in seq order gives.
+    Each micro-batch is appended to a request log. For every key the batch touches, the
+    requests from the key's earliest newly arrived seq onwards are replayed, starting from
+    the state the key had just before that seq (read from the status log, or the catalog if
+    the key had no earlier request). A late request therefore re-judges the later requests
+    of its key, while requests before it keep their logged status; the latest logged status
+    of each request is the one a full replay in seq order gives. A key touched in every
+    micro-batch is replayed only from its new requests on, not from the beginning.
     """
     request_log = os.path.join(out_dir, "requests")
+    status_log = _paths(out_dir)[1]
 
     def replay_touched(batch: DataFrame, batch_id: int) -> DataFrame:
-        ChangeLog(request_log)(batch.select("seq", "action", "name", "description"), batch_id)
         spark = batch.sparkSession
+        new = batch.select("seq", "action", "name", "description")
+        ChangeLog(request_log)(new, batch_id)
         seen = read_log(spark, request_log).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = batch.select("name").where(F.col("name").isNotNull()).distinct()
-        history = seen.join(touched, "name", "left_semi")
-        unnamed = batch.where(F.col("name").isNull()).select("seq", "action", "name", "description")
-        return keyed.replay_with_state(catalog, history.unionByName(unnamed))
-
-    log = ChangeLog(_paths(out_dir)[1], replay_touched)
+        starts = new.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("seq").alias("_from"))
+        tail = seen.join(starts, "name").where(F.col("seq") >= F.col("_from")).drop("_from")
+
+        start_catalog = catalog.join(starts, "name", "left_semi")
+        if batch_id > 0 and log_exists(spark, status_log):
+            logged = latest_rows(read_log(spark, status_log).where(F.col(BATCH) < batch_id), ["seq"])
+            before = (
+                logged.join(starts, "name")
+                .where(F.col("seq") < F.col("_from"))
+                .groupBy("name")
+                .agg(F.max_by(F.struct("present_after", "description_after"), "seq").alias("_state"))
+            )
+            carried = before.where(F.col("_state.present_after")).select(
+                "name", F.col("_state.description_after").alias("description")
+            )
+            start_catalog = start_catalog.join(before, "name", "left_anti").unionByName(carried)
+
+        unnamed = new.where(F.col("name").isNull())
+        return keyed.replay_with_state(start_catalog, tail.unionByName(unnamed))
+
+    log = ChangeLog(status_log, replay_touched)
     return _start(requests.writeStream.foreachBatch(log), out_dir, available_now)
 
 

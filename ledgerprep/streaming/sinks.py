@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 BATCH = "_batch_id"
@@ -43,6 +44,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def log_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a change log has been written at ``path`` (on any file system Spark reads)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the row written by the latest batch (NULL keys compare equal).
 
