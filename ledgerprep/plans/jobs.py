@@ -25,8 +25,10 @@ from ledgerprep.operators import audit, keyed, missing, rows
 from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
 from ledgerprep.operators.formatting import format_float_grouped
 from ledgerprep.schema import JOURNAL_COLUMNS
+from ledgerprep.operators.redelivery import BUCKET, merge_deliveries
 from ledgerprep.sources.csv_text import load_journal_records
 from ledgerprep.sources.tables import journal_lines, read_table
+from ledgerprep.streaming.sinks import log_exists
 
 
 def _folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -209,23 +211,22 @@ def landed_extract_load(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep only the latest delivery of each extract file.
+    """Keep only the latest delivery of each extract file in the journal table.
 
     The winner per ``file_name`` is the extract with the latest ``received_at`` (ties to
-    the larger id). The journal table is partitioned by file and written with dynamic
-    partition overwrite: each delivered file's partition is replaced by its winner's lines,
-    files not delivered in this run keep theirs. Running the merge again, or with deliveries
-    in any order, gives the same table.
+    the larger id). The table is partitioned by a hash bucket of the file name and written
+    with dynamic partition overwrite, so an upsert replaces exactly the buckets of the files
+    it delivers. Running the merge again, or with deliveries in any order, gives the same
+    table.
     """
     out = _folder(spark, "redelivery", output_dir)
-    extracts = read_table(spark, data_dir, "ledger_extracts")
-    winners = extracts.groupBy("file_name").agg(
-        F.max_by("extract_id", F.struct("received_at", "extract_id")).alias("extract_id")
-    )
+    table = os.path.join(out, "journal")
+    extracts = read_table(spark, data_dir, "ledger_extracts").select("extract_id", "file_name", "received_at")
     lines = journal_lines(spark, data_dir, spread=True)
-    merged = lines.join(winners, "extract_id", "inner")
-    _write(merged, os.path.join(out, "journal"), partition_by=["file_name"], partitionOverwriteMode="dynamic")
-    return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
+    existing = _read(spark, table) if log_exists(spark, table) else None
+    merged = merge_deliveries(lines, extracts, existing)
+    _write(merged, table, partition_by=[BUCKET], partitionOverwriteMode="dynamic")
+    return _read(spark, table).select(*JOURNAL_COLUMNS)
 
 
 # --- catalog ---------------------------------------------------------------------------

@@ -89,3 +89,23 @@ def test_quarantine_split(spark, odd_dir):
     clean = spark.read.parquet(os.path.join(out, "clean"))
     kept = rows.drop_empty_rows(journal_lines(spark, odd_dir))
     assert clean.count() + quarantined.count() == kept.count()
+
+
+def test_redelivery_upsert_rewrites_only_touched_buckets(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from ledgerprep.operators.redelivery import merge_deliveries, winning_extracts
+
+    folder = os.path.join(data_root, "sf0.1")
+    lines = journal_lines(spark, folder)
+    extracts = spark.read.parquet(os.path.join(folder, "ledger_extracts.parquet")).select("extract_id", "file_name", "received_at")
+    ids = sorted(r.extract_id for r in lines.select("extract_id").distinct().collect())
+    first, later = ids[: len(ids) // 2], ids[len(ids) // 2 :]
+    table = os.path.join(tempfile.mkdtemp(prefix="job-"), "journal")
+    step1 = merge_deliveries(lines.where(F.col("extract_id").isin(first)), extracts.where(F.col("extract_id").isin(first)))
+    step1.write.partitionBy("file_bucket").parquet(table)
+    step2 = merge_deliveries(lines.where(F.col("extract_id").isin(later)), extracts, spark.read.parquet(table))
+    step2.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_bucket").parquet(table)
+    result = spark.read.parquet(table).select(*lines.columns)
+    expected = lines.join(winning_extracts(extracts).select("extract_id"), "extract_id", "left_semi").select(*lines.columns)
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
