@@ -86,7 +86,7 @@ def test_double_text(spark):
     assert got == ["42.0", "-1234.56", "1.23456789E7", "1.0E-4", "0.0", "-0.0", "NaN", "Infinity", "0.001"]
 
 
-def test_reference_example(spark):
+def test_formats_amount_and_count_columns(spark):
     df = spark.createDataFrame([(1, 1234.5678, 42), (2, 9876.1234, 7), (3, None, None)], "id bigint, amount double, count bigint")
     out = format_numeric_fields(df, float_cols=["amount"], int_cols=["count"], float_precision=2, use_sep=True, int_padding=5)
     assert [tuple(r) for r in out.orderBy("id").collect()] == [
