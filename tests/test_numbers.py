@@ -106,3 +106,32 @@ def test_money(spark, value, expected):
 
 def test_amount_value_is_null_without_number(spark):
     assert _one(spark, amount_value, ["x", None, "1"]) == [None, None, 1.0]
+
+
+def _plain_double_text(x: float) -> str:
+    """The double-to-text rule in plain Python: shortest digits that read back as ``x``,
+    plain notation for 0.001 <= |x| < 10^7 (at least one decimal), else ``d.dddEn``."""
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0:
+        return "-0.0" if math.copysign(1, x) < 0 else "0.0"
+    d = Decimal(repr(x))
+    sign = "-" if x < 0 else ""
+    if 1e-3 <= abs(x) < 1e7:
+        text = format(abs(d), "f")
+        text = text + ".0" if "." not in text else text.rstrip("0")
+        return sign + (text + "0" if text.endswith(".") else text)
+    digits = "".join(map(str, d.as_tuple().digits)).rstrip("0") or "0"
+    exponent = d.as_tuple().exponent + len(d.as_tuple().digits) - 1
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exponent}"
+
+
+def test_double_text_on_every_delivered_amount(spark, odd_dir):
+    from ledgerprep.sources.tables import journal_lines
+
+    values = journal_lines(spark, odd_dir).select(coerced_amount(F.col("functional_amount")).alias("x")).distinct()
+    rows = values.select("x", double_text(F.col("x")).alias("s")).collect()
+    assert len(rows) > 1000
+    assert [(r.x, r.s) for r in rows if r.s != _plain_double_text(r.x)] == []
