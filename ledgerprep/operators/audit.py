@@ -62,6 +62,41 @@ def missing_critical_lines(df: DataFrame) -> DataFrame:
 
 # --- null profiles ---------------------------------------------------------------------
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """NULL count of every column plus the row count, as long rows
+    ``column_name, null_count, n_rows`` (zero counts included), from one aggregate.
+
+    Both :func:`null_profile` and :func:`critical_report_from_counts` can be derived from
+    this small table, so a job that writes both scans its table once.
+    """
+    agg = df.agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(qcol(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)]
+    )
+    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"_n{i}").alias("null_count")) for i, n in enumerate(df.columns)])
+    return agg.select(F.inline(pairs), "n_rows")
+
+
+def null_profile_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`null_profile` from :func:`null_counts`."""
+    return counts.where(F.col("null_count") > 0).select("column_name", "null_count")
+
+
+def critical_report_from_counts(
+    counts: DataFrame, columns: Sequence[str], fields: Sequence[str] = CRITICAL_FIELDS
+) -> DataFrame:
+    """:func:`critical_field_report` from :func:`null_counts` of a table with ``columns``."""
+    present = [f for f in fields if f in columns]
+    nulls = counts.where(F.col("column_name").isin(*present) & (F.col("null_count") > 0)).select(
+        "column_name", F.lit("null").alias("issue"), F.col("null_count").alias("n_rows")
+    )
+    if "fiscal_year" in columns:
+        return nulls
+    absent = counts.limit(1).select(
+        F.lit("fiscal_year").alias("column_name"), F.lit("column_absent").alias("issue"), F.col("n_rows")
+    )
+    return nulls.unionByName(absent)
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """NULL count per column, in table order, omitting columns without NULLs."""
     agg = df.agg(*[F.count_if(qcol(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])

@@ -95,12 +95,20 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = _folder(spark, "handle_missing", output_dir)
     _write(missing.handle_missing(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
     cleaned = _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
-    _write(audit.critical_field_report(cleaned), os.path.join(out, "critical_fields"))
-    _write(audit.null_profile(cleaned), os.path.join(out, "null_profile"))
-    _write(audit.imbalanced_journals(cleaned), os.path.join(out, "imbalanced_journals"))
+    _write_findings(spark, cleaned, out)
     return cleaned
 
 
+def _write_findings(spark: SparkSession, cleaned: DataFrame, out: str) -> None:
+    """Critical fields, null profile (both from one aggregate) and unbalanced journals."""
+    counts_path = os.path.join(out, "null_counts")
+    _write(audit.null_counts(cleaned), counts_path)
+    counts = _read(spark, counts_path)
+    _write(audit.critical_report_from_counts(counts, cleaned.columns), os.path.join(out, "critical_fields"))
+    _write(audit.null_profile_from_counts(counts), os.path.join(out, "null_profile"))
+    _write(audit.imbalanced_journals(cleaned), os.path.join(out, "imbalanced_journals"))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Per-line cleaning before the whole-table currency rule and display formatting.
 
@@ -147,9 +155,7 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
 
     cleaned = missing.fill_currency(_read(spark, os.path.join(out, "staged")).select(*JOURNAL_COLUMNS))
-    _write(audit.critical_field_report(cleaned), os.path.join(out, "critical_fields"))
-    _write(audit.null_profile(cleaned), os.path.join(out, "null_profile"))
-    _write(audit.imbalanced_journals(cleaned), os.path.join(out, "imbalanced_journals"))
+    _write_findings(spark, cleaned, out)
 
     display = cleaned.withColumn("functional_amount", format_grouped(F.col("functional_amount"), 2))
     _write(display, os.path.join(out, "journal"))

@@ -112,3 +112,14 @@ def test_quarantine_partitions_kept_rows(spark, odd_dir):
     allowed = ["missing_critical", "bad_amount", "bad_date"]
     for r in judged.where("size(reasons) > 0").select("reasons").distinct().collect():
         assert r.reasons == [x for x in allowed if x in r.reasons]
+
+
+def test_reports_from_shared_counts(spark, odd_dir):
+    lines = journal_lines(spark, odd_dir)
+    counts = audit.null_counts(lines)
+    assert sorted(audit.null_profile_from_counts(counts).collect()) == sorted(audit.null_profile(lines).collect())
+    shared = audit.critical_report_from_counts(counts, lines.columns)
+    assert sorted(shared.collect()) == sorted(audit.critical_field_report(lines).collect())
+    no_year = lines.drop("fiscal_year")
+    shared = audit.critical_report_from_counts(audit.null_counts(no_year), no_year.columns)
+    assert sorted(shared.collect()) == sorted(audit.critical_field_report(no_year).collect())
