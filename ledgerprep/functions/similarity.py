@@ -15,7 +15,6 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +83,3 @@ def best_candidate(threshold: float = MATCH_THRESHOLD) -> callable:
 
     return _best
 
-
-def similarity_column(label: Column, names: tuple[str, ...] = CANONICAL_NAMES) -> Column:
-    return scores_against(names)(label)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerprep.operators import missing, rows
 from ledgerprep.schema import JOURNAL_COLUMNS, JOURNAL_SCHEMA
@@ -125,4 +124,3 @@ def test_handle_missing_is_idempotent(spark, odd_dir):
 def test_currency_rule_is_a_scalar_subquery(spark, sf_tiny):
     plan = missing.fill_currency(journal_lines(spark, sf_tiny))._jdf.queryExecution().executedPlan().toString()
     assert "Subquery" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None
