@@ -25,6 +25,12 @@ def work_dir(spark: SparkSession) -> str:
     the setting is an error: a machine-local folder would lose data with its executor.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    if not configured:
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Remote (Spark Connect) sessions have no SparkContext to ask.
+            configured = None
     if configured:
         return configured.rstrip("/")
     master = spark.conf.get("spark.master", "") or ""

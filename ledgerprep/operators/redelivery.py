@@ -27,6 +27,7 @@ def winning_extracts(extracts: DataFrame) -> DataFrame:
 
 
 def file_bucket(file_name: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Bucket of a file name: a stable hash modulo ``buckets``."""
     return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
 
 

@@ -15,22 +15,27 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the catalog record of every ``get`` request: seq, name, status, description."""
     return keyed.keyed_lookup(*_inputs(spark, data_dir))
 
 
 def keyed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses of the ``create`` requests applied in seq order (nothing written)."""
     return keyed.keyed_insert(*_inputs(spark, data_dir)).statuses
 
 
 def keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses of the ``update`` requests; updates never insert (nothing written)."""
     return keyed.keyed_update(*_inputs(spark, data_dir)).statuses
 
 
 def keyed_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses of the ``delete`` requests: first request per existing key deletes it."""
     return keyed.keyed_delete(*_inputs(spark, data_dir)).statuses
 
 
 def catalog_state_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account catalog after every request is applied in seq order: name, description."""
     catalog, requests = _inputs(spark, data_dir)
     return keyed.catalog_after_replay(catalog, keyed.replay_with_state(catalog, requests))
 

@@ -11,18 +11,22 @@ from ledgerprep.sources.tables import journal_lines, read_table
 
 
 def approx_journals_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct journal numbers per business unit, as written."""
     return approx.approx_journals_by_unit(journal_lines(spark, data_dir))
 
 
 def approx_distinct_currencies_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct currency codes per business unit, as written."""
     return approx.approx_distinct_currencies_by_unit(journal_lines(spark, data_dir))
 
 
 def approx_amount_quantiles_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of finite line amounts per GL account."""
     return approx.approx_amount_quantiles_by_account(journal_lines(spark, data_dir))
 
 
 def approx_frequent_header_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header labels making up at least 1% of all delivered columns, with their counts."""
     return approx.approx_frequent_header_labels(read_table(spark, data_dir, "extract_columns"))
 
 

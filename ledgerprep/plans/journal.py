@@ -42,26 +42,32 @@ def missing_critical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, with a NULL period filled as ``yyyyMM`` from a readable effective date."""
     return missing.derive_period(journal_lines(spark, data_dir))
 
 
 def cast_entry_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, with the entry date read as a date from ISO text only."""
     return missing.cast_entry_date(journal_lines(spark, data_dir))
 
 
 def coerce_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, with the amount as a double; text spelling no number becomes 0.0."""
     return missing.coerce_amount(journal_lines(spark, data_dir))
 
 
 def fill_single_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line; when the table uses exactly one currency code, every line gets it."""
     return missing.fill_single_currency(journal_lines(spark, data_dir))
 
 
 def flag_unmapped_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line; without a single currency code, NULL codes become ``CHECK_BU_MAPPING``."""
     return missing.flag_unmapped_currency(journal_lines(spark, data_dir))
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, with NULL source and preparer set to ``Unknown``."""
     return missing.fill_unknown(journal_lines(spark, data_dir))
 
 
@@ -80,18 +86,22 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_float_plain(spark: SparkSession, data_dir: str, precision: int = 2) -> DataFrame:
+    """Every line, with the amount written with ``precision`` decimals and no separators."""
     return formatting.format_float_plain(journal_lines(spark, data_dir), ["functional_amount"], precision)
 
 
 def format_float_grouped(spark: SparkSession, data_dir: str, precision: int = 2) -> DataFrame:
+    """Every line, with the amount written with ``precision`` decimals and thousands separators."""
     return formatting.format_float_grouped(journal_lines(spark, data_dir), ["functional_amount"], precision)
 
 
 def format_int_padded(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
+    """Every line, with the line number truncated to an integer and zero-padded to ``width``."""
     return formatting.format_int_padded(journal_lines(spark, data_dir), ["je_line_number"], width)
 
 
 def format_int_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, with the coerced amount written as plain double text (``42.0``)."""
     return formatting.format_int_plain(journal_lines(spark, data_dir), ["functional_amount"])
 
 
@@ -105,14 +115,17 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def critical_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the critical fields, and an absent fiscal-year column if so."""
     return audit.critical_field_report(journal_lines(spark, data_dir))
 
 
 def critical_field_report_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the critical fields within each extract."""
     return audit.critical_field_report_by_extract(journal_lines(spark, data_dir))
 
 
 def distinct_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct currency codes used in the journal, compared exactly."""
     return audit.distinct_currencies(journal_lines(spark, data_dir))
 
 
@@ -122,56 +135,69 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts per journal field within each extract, before any fill."""
     return audit.null_profile_by_extract(journal_lines(spark, data_dir))
 
 
 def journal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact amount total of every journal number (NULL number is one journal)."""
     return audit.journal_totals(journal_lines(spark, data_dir))
 
 
 def journal_totals_by_keys(
     spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("business_unit", "fiscal_year", "je_number")
 ) -> DataFrame:
+    """Exact totals and line counts by business unit, fiscal year and journal number."""
     return audit.journal_totals(journal_lines(spark, data_dir), keys, with_count=True)
 
 
 def imbalanced_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every journal whose lines do not net to zero exactly, or cannot be summed."""
     return audit.imbalanced_journals(journal_lines(spark, data_dir))
 
 
 def imbalanced_journals_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journals out of balance within each extract."""
     return audit.imbalanced_journals(journal_lines(spark, data_dir), ("extract_id", "je_number"))
 
 
 def imbalance_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many journals are out of balance."""
     return audit.imbalance_count(journal_lines(spark, data_dir))
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, kept, flagged empty and passing the required-field check."""
     return audit.row_count_audit(journal_lines(spark, data_dir))
 
 
 def row_count_audit_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row count audit for each extract."""
     return audit.row_count_audit_by_extract(journal_lines(spark, data_dir))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines loaded more than once, with their number of copies."""
     return audit.duplicate_line_report(journal_lines(spark, data_dir))
 
 
 def zeroed_amount_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose amount text is present but spells no number."""
     return audit.zeroed_amount_report(journal_lines(spark, data_dir))
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose effective date text is present but unreadable."""
     return audit.date_parse_failures(journal_lines(spark, data_dir, spread=True))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty lines failing validation, with every reason (nothing written)."""
     return audit.quarantine_bad_lines(journal_lines(spark, data_dir, spread=True))
 
 
 def unit_currency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business units whose lines carry two or more currency codes."""
     return audit.unit_currency_conflicts(journal_lines(spark, data_dir))
 
 

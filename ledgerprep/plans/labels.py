@@ -18,30 +18,37 @@ def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct delivered label scored against every canonical journal name."""
     return matching.similarity_scores(_columns(spark, data_dir))
 
 
 def fuzzy_match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct delivered label with its best canonical name and score, if any."""
     return matching.fuzzy_match_labels(_columns(spark, data_dir))
 
 
 def conform_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered column with the name it takes: canonical for winners, else its label."""
     return matching.conform_headers(_columns(spark, data_dir))
 
 
 def header_label_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct label with its extract and column counts, match and score."""
     return matching.header_label_inventory(_columns(spark, data_dir))
 
 
 def extract_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical journal fields that no column of an extract supplies."""
     return matching.extract_missing_fields(_columns(spark, data_dir))
 
 
 def header_conflicts_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical names claimed by two or more columns of one extract."""
     return matching.header_conflicts_by_extract(_columns(spark, data_dir))
 
 
 def extract_layout_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts grouped by their exact header layout."""
     return matching.extract_layout_groups(_columns(spark, data_dir))
 
 

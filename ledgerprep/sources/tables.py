@@ -24,10 +24,12 @@ TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a stored table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table of a data folder, read lazily."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

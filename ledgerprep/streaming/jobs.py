@@ -127,6 +127,7 @@ def start_row_count_audit(lines: DataFrame, out_dir: str, available_now: bool =
 
 
 def row_count_audit_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-extract row counts: rows in, kept, flagged empty and strict."""
     return latest_rows(read_log(spark, _paths(out_dir)[1]), ["extract_id"])
 
 
@@ -207,6 +208,7 @@ def start_landed_extract_load(text_lines: DataFrame, out_dir: str, available_now
 
 
 def landed_extract_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All journal rows loaded from landed extracts so far."""
     return read_log(spark, _paths(out_dir)[1]).drop(BATCH)
 
 

@@ -41,6 +41,7 @@ class ChangeLog:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A change log, every batch's rows with their batch id."""
     return spark.read.parquet(path)
 
 
