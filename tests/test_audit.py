@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerprep.operators import audit
@@ -123,3 +123,35 @@ def test_reports_from_shared_counts(spark, odd_dir):
     no_year = lines.drop("fiscal_year")
     shared = audit.critical_report_from_counts(audit.null_counts(no_year), no_year.columns)
     assert sorted(shared.collect()) == sorted(audit.critical_field_report(no_year).collect())
+
+
+def test_quarantine_reasons_equal_python(spark, odd_dir):
+    import math
+
+    from datecheck import parse as python_date
+
+    lines = journal_lines(spark, odd_dir)
+    expected = Counter()
+    fields = ["fiscal_year", "business_unit", "je_number", "period", "effective_date", "source",
+              "gl_account_number", "gl_account_name", "functional_amount", "functional_currency_code",
+              "je_description", "preparer_id", "entry_date", "je_line_number", "je_line_description",
+              "user_defined_field_1", "user_defined_field_2", "user_defined_field_3"]
+    for r in lines.collect():
+        if all(r[f] is None or r[f].strip(" ") == "" for f in fields):
+            continue
+        reasons = []
+        if any(r[f] is None for f in ("business_unit", "je_number", "effective_date", "gl_account_number")):
+            reasons.append("missing_critical")
+        amount = r.functional_amount
+        text = amount.strip(" ") if amount is not None else ""
+        if text and not NUMBER.fullmatch(text):
+            reasons.append("bad_amount")
+        elif text and not math.isfinite(float(text)):
+            reasons.append("bad_amount")
+        date_text = r.effective_date
+        if date_text is not None and date_text.strip(" ") != "" and python_date(date_text) is None:
+            reasons.append("bad_date")
+        if reasons:
+            expected[(r.extract_id, r.row_num, tuple(reasons))] += 1
+    got = Counter((r.extract_id, r.row_num, tuple(r.reasons)) for r in audit.quarantine_bad_lines(lines).collect())
+    assert got == expected

@@ -66,3 +66,34 @@ def test_landed_load_matches_csv_scan(spark, sf_small):
     assert loaded.count() == records
     assert loaded.select("extract_id", "row_num").distinct().count() == records
     assert csv_fields(text).select("extract_id", "line_no").distinct().count() == records
+
+
+def _python_records(rows):
+    """Every landed record parsed with Python's csv module: {(extract, line_no): fields}."""
+    import csv
+
+    out = {}
+    for r in rows:
+        if r.line_no == 0 or r.line == "":
+            continue
+        fields = next(csv.reader([r.line], quotechar='"', doublequote=True))
+        out[(r.extract_id, r.line_no)] = [f if f != "" else None for f in fields]
+    return out
+
+
+def test_fields_equal_python_csv(spark, sf_small, odd_dir):
+    import csv
+
+    for folder in (sf_small, odd_dir):
+        text = read_table(spark, folder, "extract_text")
+        rows = text.collect()
+        records = _python_records(rows)
+        widths = {r.extract_id: len(next(csv.reader([r.line]))) for r in rows if r.line_no == 0}
+        got = {}
+        for r in csv_fields(text).collect():
+            got.setdefault((r.extract_id, r.line_no), {})[r.position] = r.value
+        assert set(got) == set(records)
+        for key, fields in records.items():
+            width = widths[key[0]]
+            padded = (fields + [None] * width)[:width]
+            assert [got[key][p] for p in range(1, width + 1)] == padded, key

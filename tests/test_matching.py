@@ -112,3 +112,51 @@ def test_scoring_runs_once_per_distinct_label(spark, sf_small):
     cols = read_table(spark, sf_small, "extract_columns")
     plan = matching.header_label_inventory(cols)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "CartesianProduct" not in plan
+
+
+def _python_conform(rows):
+    """Conforming in plain Python: per extract, each matched name goes to the exact winner,
+    then the best score, then the lowest position."""
+    by_extract = {}
+    for r in rows:
+        by_extract.setdefault(r.extract_id, []).append(r)
+    names, conflicts, missing = {}, {}, {}
+    for extract, cols in by_extract.items():
+        claims = {}
+        for c in cols:
+            match, score = _python_match(c.header)
+            names[(extract, c.position)] = c.header
+            if match is not None:
+                exact = match.lower() == re_clean(c.header)
+                claims.setdefault(match, []).append((not exact, -score, c.position))
+        for match, claimants in claims.items():
+            winner = sorted(claimants)[0][2]
+            names[(extract, winner)] = match
+            if len(claimants) >= 2:
+                conflicts[(extract, match)] = (len(claimants), sorted(p for _, _, p in claimants), winner)
+        given = {names[(extract, c.position)] for c in cols}
+        missing[extract] = {n for n in CANONICAL_NAMES if n not in given}
+    return names, conflicts, missing
+
+
+def re_clean(label):
+    import re
+
+    return re.sub(r"\s+", " ", re.sub(r"[^\w\s]", "", label.lower().strip()))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_conforming_equals_python(spark, request, folder):
+    cols = read_table(spark, request.getfixturevalue(folder), "extract_columns")
+    names, conflicts, missing = _python_conform(cols.collect())
+    got_names = {(r.extract_id, r.position): r.column_name for r in matching.conform_headers(cols).collect()}
+    assert got_names == names
+    got_conflicts = {
+        (r.extract_id, r.canonical_name): (r.n_columns, r.positions, r.winner_position)
+        for r in matching.header_conflicts_by_extract(cols).collect()
+    }
+    assert got_conflicts == conflicts
+    got_missing = {}
+    for r in matching.extract_missing_fields(cols).collect():
+        got_missing.setdefault(r.extract_id, set()).add(r.canonical_name)
+    assert got_missing == {k: v for k, v in missing.items() if v}
