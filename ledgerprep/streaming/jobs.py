@@ -29,7 +29,7 @@ from ledgerprep.operators.audit import missing_critical_lines
 from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
 from ledgerprep.schema import JOURNAL_COLUMNS, REQUIRED_FIELDS
 from ledgerprep.sources.csv_text import load_journal_records
-from ledgerprep.streaming.sinks import BATCH, ChangeLog, latest_rows, log_exists, read_log
+from ledgerprep.streaming.sinks import BATCH, ChangeLog, current_rows, log_exists, read_log
 
 
 def _paths(out_dir: str) -> tuple[str, str]:
@@ -43,9 +43,14 @@ def _start(stream_writer, out_dir: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _logged(agg: DataFrame, out_dir: str, available_now: bool) -> StreamingQuery:
+# Micro-batches between snapshots of a change log's current table.
+SNAPSHOT_EVERY = 20
+
+
+def _logged(agg: DataFrame, keys: list[str], out_dir: str, available_now: bool) -> StreamingQuery:
     _, table = _paths(out_dir)
-    return _start(agg.writeStream.outputMode("update").foreachBatch(ChangeLog(table)), out_dir, available_now)
+    log = ChangeLog(table, keys=keys, snapshot_every=SNAPSHOT_EVERY)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(log), out_dir, available_now)
 
 
 def _file_sink(df: DataFrame, out_dir: str, available_now: bool) -> StreamingQuery:
@@ -73,12 +78,12 @@ def start_journal_totals(lines: DataFrame, out_dir: str, available_now: bool = T
     """Keep per-journal exact totals as lines arrive (NULL journal number is one group)."""
     m = _line_money()
     agg = lines.groupBy("je_number").agg(F.sum(m).alias("sum_money"), F.count_if(m.isNull()).alias("bad_lines"))
-    return _logged(agg, out_dir, available_now)
+    return _logged(agg, ["je_number"], out_dir, available_now)
 
 
 def journal_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals: ``je_number, total_amount``."""
-    current = latest_rows(read_log(spark, _paths(out_dir)[1]), ["je_number"])
+    current = current_rows(spark, _paths(out_dir)[1], ["je_number"])
     return current.select("je_number", _exact(F.col("sum_money"), F.col("bad_lines")).alias("total_amount"))
 
 
@@ -91,7 +96,7 @@ def start_imbalance_alerts(lines: DataFrame, out_dir: str, available_now: bool =
     agg = lines.groupBy(arrival_day(F.col("received_at")).alias("day"), "je_number").agg(
         F.sum(m).alias("sum_money"), F.count_if(m.isNull()).alias("bad_lines")
     )
-    return _logged(agg, out_dir, available_now)
+    return _logged(agg, ["day", "je_number"], out_dir, available_now)
 
 
 def imbalance_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def imbalance_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     The running total is a window over one row per (journal, day), so even a journal that
     receives lines every day has one row per day in its partition, not one per line.
     """
-    daily = latest_rows(read_log(spark, _paths(out_dir)[1]), ["day", "je_number"])
+    daily = current_rows(spark, _paths(out_dir)[1], ["day", "je_number"])
     upto = Window.partitionBy("je_number").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.select(
         "day",
@@ -123,12 +128,12 @@ def start_row_count_audit(lines: DataFrame, out_dir: str, available_now: bool =
         F.count_if(empty).alias("rows_flagged"),
         F.count_if(rows.required_present(lines, REQUIRED_FIELDS)).alias("rows_strict"),
     )
-    return _logged(agg, out_dir, available_now)
+    return _logged(agg, ["extract_id"], out_dir, available_now)
 
 
 def row_count_audit_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-extract row counts: rows in, kept, flagged empty and strict."""
-    return latest_rows(read_log(spark, _paths(out_dir)[1]), ["extract_id"])
+    return current_rows(spark, _paths(out_dir)[1], ["extract_id"])
 
 
 # --- daily arrival counts --------------------------------------------------------------
@@ -144,12 +149,12 @@ def start_daily_line_counts(lines: DataFrame, out_dir: str, available_now: bool
     agg = lines.groupBy(arrival_day(F.col("received_at")).alias("day"), "extract_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(empty).alias("n_empty")
     )
-    return _logged(agg, out_dir, available_now)
+    return _logged(agg, ["day", "extract_id"], out_dir, available_now)
 
 
 def daily_line_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """``window_start`` (midnight UTC), ``n_lines``, ``n_extracts``, ``n_empty`` per day."""
-    per_extract = latest_rows(read_log(spark, _paths(out_dir)[1]), ["day", "extract_id"])
+    per_extract = current_rows(spark, _paths(out_dir)[1], ["day", "extract_id"])
     return per_extract.groupBy("day").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).cast("bigint").alias("n_extracts"),
@@ -241,7 +246,7 @@ def start_catalog_requests(
 
         start_catalog = catalog.join(starts, "name", "left_semi")
         if batch_id > 0 and log_exists(spark, status_log):
-            logged = latest_rows(read_log(spark, status_log).where(F.col(BATCH) < batch_id), ["seq"])
+            logged = current_rows(spark, status_log, ["seq"], upto=batch_id - 1)
             before = (
                 logged.join(starts, "name")
                 .where(F.col("seq") < F.col("_from"))
@@ -256,19 +261,19 @@ def start_catalog_requests(
         unnamed = new.where(F.col("name").isNull())
         return keyed.replay_with_state(start_catalog, tail.unionByName(unnamed))
 
-    log = ChangeLog(status_log, replay_touched)
+    log = ChangeLog(status_log, replay_touched, keys=["seq"], snapshot_every=SNAPSHOT_EVERY)
     return _start(requests.writeStream.foreachBatch(log), out_dir, available_now)
 
 
 def catalog_request_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest status of every request: ``seq, action, name, status, description_after``."""
-    latest = latest_rows(read_log(spark, _paths(out_dir)[1]), ["seq"])
+    latest = current_rows(spark, _paths(out_dir)[1], ["seq"])
     return latest.select("seq", "action", "name", "status", "description_after")
 
 
 def catalog_state(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
     """The catalog as the requests seen so far leave it."""
-    return keyed.catalog_after_replay(catalog, latest_rows(read_log(spark, _paths(out_dir)[1]), ["seq"]))
+    return keyed.catalog_after_replay(catalog, current_rows(spark, _paths(out_dir)[1], ["seq"]))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

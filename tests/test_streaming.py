@@ -99,3 +99,35 @@ def test_catalog_requests_in_seq_order_despite_late_arrival(spark, odd_dir):
     stream.run_until_caught_up(stream.start_catalog_requests(request_arrivals(spark, root, 1), cat, out))
     expected = keyed.replay_requests(cat, req.drop("sent_at"))
     assert _rows(stream.catalog_request_statuses(spark, out)) == _rows(expected)
+
+
+def test_snapshots_do_not_change_results(spark, two_deliveries, monkeypatch):
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 2)
+    lines, out = _run_in_two_steps(spark, stream.start_journal_totals, two_deliveries)
+    assert os.path.isdir(out + "/table_snapshots")
+    assert _rows(stream.journal_totals_table(spark, out)) == _rows(audit.journal_totals(lines))
+    lines, out = _run_in_two_steps(spark, stream.start_daily_line_counts, two_deliveries)
+    assert stream.daily_line_counts_table(spark, out).count() == lines.select(F.to_date("received_at")).distinct().count()
+
+
+def test_catalog_snapshots_do_not_change_results(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 2)
+    cat = read_table(spark, odd_dir, "account_catalog").select("name", "description")
+    req = read_table(spark, odd_dir, "catalog_requests").select("seq", "action", "name", "description", "sent_at")
+    root = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    ordered = sorted(r.seq for r in req.select("seq").collect())
+    cuts = [ordered[len(ordered) * k // 6] for k in range(1, 6)]
+    # Six deliveries, the last one holding the earliest requests (a late file).
+    bounds = [None] + cuts + [None]
+    parts = [(bounds[i], bounds[i + 1]) for i in range(6)]
+    for i, (lo, hi) in enumerate(parts[1:] + parts[:1]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("seq") < hi)
+        req.where(cond).write.parquet(os.path.join(root, f"part{i}"))
+        stream.run_until_caught_up(stream.start_catalog_requests(request_arrivals(spark, root, 1), cat, out))
+    expected = keyed.replay_requests(cat, req.drop("sent_at"))
+    assert _rows(stream.catalog_request_statuses(spark, out)) == _rows(expected)
