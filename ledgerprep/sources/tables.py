@@ -60,5 +60,8 @@ def journal_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> D
     :func:`spread_if_undersplit`. Light queries keep the plain scan, whose partial
     aggregates and limits sit directly on it.
     """
-    lines = read_table(spark, data_dir, "journal_lines").select(*JOURNAL_COLUMNS)
+    stored = read_table(spark, data_dir, "journal_lines")
+    # Keep journal order; a field the stored table lacks stays absent, so rules that need it
+    # skip and reports can say it is missing.
+    lines = stored.select(*[c for c in JOURNAL_COLUMNS if c in stored.columns])
     return spread_if_undersplit(lines) if spread else lines
