@@ -91,22 +91,40 @@ def journal_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_imbalance_alerts(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per arrival day and journal the sum of the lines received that day."""
+    """Keep per arrival day and journal the sum of the lines received that day, and emit
+    each day's alerts once the day is complete.
+
+    Lines arrive in arrival order, so a day is complete once lines of a later day have
+    arrived. After logging a micro-batch, the alerts of every day that became complete in
+    it are appended to ``alerts`` under the batch's partition (a re-run overwrites its own
+    partition, so no alert is emitted twice). The last day stays open until a later day
+    arrives; :func:`imbalance_alerts_table` always covers every day.
+    """
     m = _line_money()
     agg = lines.groupBy(arrival_day(F.col("received_at")).alias("day"), "je_number").agg(
         F.sum(m).alias("sum_money"), F.count_if(m.isNull()).alias("bad_lines")
     )
-    return _logged(agg, ["day", "je_number"], out_dir, available_now)
+    _, table = _paths(out_dir)
+    daily_log = ChangeLog(table, keys=["day", "je_number"], snapshot_every=SNAPSHOT_EVERY)
+    alerts_log = ChangeLog(os.path.join(out_dir, "alerts"))
 
+    def log_and_alert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = (
+            current_rows(spark, table, ["day", "je_number"], upto=batch_id - 1).select(F.max("day")).scalar()
+            if batch_id > 0 and log_exists(spark, table)
+            else F.lit(None).cast("date")
+        )
+        daily_log(batch, batch_id)
+        daily = current_rows(spark, table, ["day", "je_number"], upto=batch_id)
+        newest = daily.select(F.max("day")).scalar()
+        completed = (F.col("day") < newest) & (before.isNull() | (F.col("day") >= before))
+        alerts_log(_alerts(daily).where(completed), batch_id)
 
-def imbalance_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per arrival day, the journals touched that day whose cumulative total up to the end of
-    the day is not zero (or cannot be computed): ``day, je_number, total_amount``.
+    return _start(agg.writeStream.outputMode("update").foreachBatch(log_and_alert), out_dir, available_now)
 
-    The running total is a window over one row per (journal, day), so even a journal that
-    receives lines every day has one row per day in its partition, not one per line.
-    """
-    daily = current_rows(spark, _paths(out_dir)[1], ["day", "je_number"])
+
+def _alerts(daily: DataFrame) -> DataFrame:
     upto = Window.partitionBy("je_number").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.select(
         "day",
@@ -116,6 +134,21 @@ def imbalance_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return running.where(F.col("total_amount").isNull() | (F.col("total_amount") != F.lit(0)))
 
 
+def imbalance_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per arrival day, the journals touched that day whose cumulative total up to the end of
+    the day is not zero (or cannot be computed): ``day, je_number, total_amount``.
+
+    The running total is a window over one row per (journal, day), so even a journal that
+    receives lines every day has one row per day in its partition, not one per line.
+    """
+    return _alerts(current_rows(spark, _paths(out_dir)[1], ["day", "je_number"]))
+
+
+def emitted_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Alerts emitted so far, one row per completed day and journal out of balance."""
+    return read_log(spark, os.path.join(out_dir, "alerts")).drop(BATCH)
+
+
 # --- per-extract row counts ------------------------------------------------------------
 
 

@@ -131,3 +131,19 @@ def test_catalog_snapshots_do_not_change_results(spark, odd_dir, monkeypatch):
         stream.run_until_caught_up(stream.start_catalog_requests(request_arrivals(spark, root, 1), cat, out))
     expected = keyed.replay_requests(cat, req.drop("sent_at"))
     assert _rows(stream.catalog_request_statuses(spark, out)) == _rows(expected)
+
+
+def test_alerts_are_emitted_once_per_completed_day(spark, odd_dir):
+    lines = journal_lines(spark, odd_dir)
+    days = sorted({r.d for r in lines.select(F.to_date("received_at").alias("d")).distinct().collect()})
+    root = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    # Deliver in arrival order, three days at a time, restarting the stream after each.
+    for i in range(0, len(days), 3):
+        part = lines.where(F.to_date("received_at").isin(days[i : i + 3]))
+        part.write.parquet(os.path.join(root, f"part{i:04d}"))
+        stream.run_until_caught_up(stream.start_imbalance_alerts(journal_arrivals(spark, root, 1), out))
+    table = stream.imbalance_alerts_table(spark, out)
+    emitted = stream.emitted_alerts(spark, out)
+    last_day = table.select(F.max("day")).collect()[0][0]
+    assert _rows(emitted) == _rows(table.where(F.col("day") < last_day))
