@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.config import materialise
-from ledgerprep.operators.scan import order_blocks, running_last
+from ledgerprep.operators.scan import range_blocks, running_last
 
 FOUND, NOT_FOUND = "found", "not_found"
 CREATED, CONFLICT, INVALID = "created", "conflict", "invalid"
@@ -123,7 +123,7 @@ def keyed_delete(catalog: DataFrame, requests: DataFrame) -> BatchResult:
     return BatchResult(statuses, catalog.join(first, "name", "left_anti").select("name", "description"))
 
 
-def replay_with_state(catalog: DataFrame, requests: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def replay_with_state(catalog: DataFrame, requests: DataFrame, n_blocks: int | None = None) -> DataFrame:
     """Apply mixed requests in ascending seq, each seeing all earlier ones.
 
     Returns ``seq, action, name, status, description_after, present_after``: the key's
@@ -149,8 +149,7 @@ def replay_with_state(catalog: DataFrame, requests: DataFrame, rows_per_block: i
     )
 
     initial = catalog.select("name", F.lit(True).alias("_init_exists"), F.col("description").alias("_init_desc"))
-    blocks = order_blocks(named, "seq", rows_per_block) if rows_per_block else order_blocks(named, "seq")
-    base = named.join(initial, "name", "left").withColumn("_block", blocks)
+    base = range_blocks(named.join(initial, "name", "left"), "seq", n_blocks)
 
     action = F.col("action")
     desc_missing = F.col("description").isNull()
@@ -190,9 +189,9 @@ def replay_with_state(catalog: DataFrame, requests: DataFrame, rows_per_block: i
     return replayed.unionByName(unnamed)
 
 
-def replay_requests(catalog: DataFrame, requests: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def replay_requests(catalog: DataFrame, requests: DataFrame, n_blocks: int | None = None) -> DataFrame:
     """Statuses of a replay: ``seq, action, name, status, description_after``."""
-    return replay_with_state(catalog, requests, rows_per_block).drop("present_after")
+    return replay_with_state(catalog, requests, n_blocks).drop("present_after")
 
 
 def catalog_after_replay(catalog: DataFrame, replayed: DataFrame) -> DataFrame:

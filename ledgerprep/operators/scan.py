@@ -6,6 +6,9 @@ task becomes the whole job. The scan here splits each key's rows into blocks of
 ordering column, runs the window inside each (key, block) and adds a carry-in computed from
 one summary row per earlier block. Every window partition is bounded by the block size,
 whatever the skew, and the carry-in window sees only one row per block.
+
+Blocks come from :func:`range_blocks` (equal-count ranges of a global ordering) or
+:func:`fixed_blocks` (fixed-width ranges of an ordering that restarts per key).
 """
 
 from __future__ import annotations
@@ -15,27 +18,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of rows (over all keys) per block of the ordering column.
+# Width of fixed blocks for orderings that restart per key.
 ROWS_PER_BLOCK = 1_000_000
 
 
-def order_blocks(df: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
-    """Block number of each row: equal-width ranges of ``order`` sized so that a block holds
-    about ``rows_per_block`` rows of the whole table. Uses one scalar subquery."""
-    stats = df.select(
-        F.struct(
-            F.min(order).alias("lo"),
-            F.greatest(
-                F.lit(1),
-                F.ceil(
-                    (F.max(order) - F.min(order) + F.lit(1)).cast("double")
-                    / F.count(F.lit(1))
-                    * F.lit(float(rows_per_block))
-                ).cast("long"),
-            ).alias("width"),
-        ).alias("s")
-    ).scalar()
-    return F.floor((F.col(order) - stats.getField("lo")) / stats.getField("width")).cast("long")
+def range_blocks(df: DataFrame, order: str, n_blocks: int | None = None, output: str = "_block") -> DataFrame:
+    """Add ``output``: the number of ``df``'s block in ``order``, with blocks of about equal
+    row counts however the ordering values are spread.
+
+    Spark's range partitioning samples the ordering column and cuts it into ``n_blocks``
+    ranges of similar size (default: the session's shuffle partitions); a row's block is the
+    range it falls in, so a dense burst of one key's rows still spreads over many blocks.
+    Sampling may cut slightly differently each time the plan runs, so materialise the result
+    before reading it more than once.
+    """
+    n = n_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, order).withColumn(output, F.spark_partition_id().cast("long"))
 
 
 def running_last(
@@ -51,7 +49,7 @@ def running_last(
     before the current one (``inclusive``: up to and including it).
 
     ``block`` names a column that splits each key's order range into consecutive blocks
-    (see :func:`order_blocks`). ``order`` must be unique within a key.
+    (see :func:`range_blocks`). ``order`` must be unique within a key.
     """
     frame_end = 0 if inclusive else -1
     local_w = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)

@@ -58,7 +58,7 @@ def _frames(spark):
     return cat, req
 
 
-@pytest.mark.parametrize("block", [None, 2])
+@pytest.mark.parametrize("block", [None, 1, 3])
 def test_replay_matches_one_by_one(spark, block):
     cat, req = _frames(spark)
     expected, final = replay_in_python(CATALOG, REQUESTS)
@@ -75,7 +75,7 @@ def test_replay_on_tables(spark, request, folder):
     cat = read_table(spark, path, "account_catalog").select("name", "description")
     req = read_table(spark, path, "catalog_requests").select("seq", "action", "name", "description")
     expected, final = replay_in_python([tuple(r) for r in cat.collect()], [tuple(r) for r in req.collect()])
-    for block in (None, 5):
+    for block in (None, 1, 40):
         replayed = keyed.replay_with_state(cat, req, block)
         got = {r.seq: (r.status, r.description_after) for r in replayed.collect()}
         assert got == expected
