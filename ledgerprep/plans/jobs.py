@@ -18,17 +18,16 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprep.config import new_run_dir
+from ledgerprep.config import new_run_dir, table_exists
 from ledgerprep.functions.numbers import format_grouped
 from ledgerprep.functions.records import json_record
 from ledgerprep.operators import audit, keyed, missing, rows
 from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
 from ledgerprep.operators.formatting import format_float_grouped
-from ledgerprep.schema import JOURNAL_COLUMNS
 from ledgerprep.operators.redelivery import BUCKET, merge_deliveries
+from ledgerprep.schema import JOURNAL_COLUMNS
 from ledgerprep.sources.csv_text import load_journal_records
 from ledgerprep.sources.tables import journal_lines, read_table
-from ledgerprep.streaming.sinks import log_exists
 
 
 def _folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -46,6 +45,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _journal(spark: SparkSession, path: str) -> DataFrame:
+    """A written journal table read back with its columns in journal order."""
+    written = _read(spark, path)
+    return written.select(*[c for c in JOURNAL_COLUMNS if c in written.columns])
+
+
 # --- journal cleaning ------------------------------------------------------------------
 
 
@@ -67,14 +72,14 @@ def empty_rows_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     spark.createDataFrame([(measured["rows_in"], measured["rows_kept"])], "rows_in bigint, rows_kept bigint").coalesce(
         1
     ).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
-    return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
+    return _journal(spark, os.path.join(out, "journal"))
 
 
 def format_dates_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise period, effective date and entry date to dates and write the table."""
     out = _folder(spark, "format_dates", output_dir)
     _write(normalise_date_columns(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
-    return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
+    return _journal(spark, os.path.join(out, "journal"))
 
 
 def numeric_fields_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,7 +87,7 @@ def numeric_fields_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = _folder(spark, "numeric_fields", output_dir)
     formatted = format_float_grouped(journal_lines(spark, data_dir, spread=True), ["functional_amount"], 2)
     _write(formatted, os.path.join(out, "journal"))
-    return _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
+    return _journal(spark, os.path.join(out, "journal"))
 
 
 def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +99,7 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     out = _folder(spark, "handle_missing", output_dir)
     _write(missing.handle_missing(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
-    cleaned = _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
+    cleaned = _journal(spark, os.path.join(out, "journal"))
     _write_findings(spark, cleaned, out)
     return cleaned
 
@@ -154,12 +159,12 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
         "rows_in bigint, rows_kept bigint, rows_flagged bigint, rows_strict bigint",
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
 
-    cleaned = missing.fill_currency(_read(spark, os.path.join(out, "staged")).select(*JOURNAL_COLUMNS))
+    cleaned = missing.fill_currency(_journal(spark, os.path.join(out, "staged")))
     _write_findings(spark, cleaned, out)
 
     display = cleaned.withColumn("functional_amount", format_grouped(F.col("functional_amount"), 2))
     _write(display, os.path.join(out, "journal"))
-    journal = _read(spark, os.path.join(out, "journal")).select(*JOURNAL_COLUMNS)
+    journal = _journal(spark, os.path.join(out, "journal"))
     journal.select(json_record(journal).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
     return journal
 
@@ -229,10 +234,10 @@ def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str
     table = os.path.join(out, "journal")
     extracts = read_table(spark, data_dir, "ledger_extracts").select("extract_id", "file_name", "received_at")
     lines = journal_lines(spark, data_dir, spread=True)
-    existing = _read(spark, table) if log_exists(spark, table) else None
+    existing = _read(spark, table) if table_exists(spark, table) else None
     merged = merge_deliveries(lines, extracts, existing)
     _write(merged, table, partition_by=[BUCKET], partitionOverwriteMode="dynamic")
-    return _read(spark, table).select(*JOURNAL_COLUMNS)
+    return _journal(spark, table)
 
 
 # --- catalog ---------------------------------------------------------------------------

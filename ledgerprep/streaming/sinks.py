@@ -17,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ledgerprep.config import table_exists
+
 BATCH = "_batch_id"
 
 
@@ -68,12 +69,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def log_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a change log has been written at ``path`` (on any file system Spark reads)."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    """Whether a change log has been written at ``path``."""
+    return table_exists(spark, path)
 
 
 def current_rows(
