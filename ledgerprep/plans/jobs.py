@@ -104,14 +104,16 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return cleaned
 
 
-def _write_findings(spark: SparkSession, cleaned: DataFrame, out: str) -> None:
-    """Critical fields, null profile (both from one aggregate) and unbalanced journals."""
+def _write_findings(spark: SparkSession, cleaned: DataFrame, out: str, numeric: DataFrame | None = None) -> None:
+    """Critical fields and null profile (both from one aggregate of ``cleaned``) and
+    unbalanced journals (from ``numeric``, the same lines with numeric amounts; defaults to
+    ``cleaned``)."""
     counts_path = os.path.join(out, "null_counts")
     _write(audit.null_counts(cleaned), counts_path)
     counts = _read(spark, counts_path)
     _write(audit.critical_report_from_counts(counts, cleaned.columns), os.path.join(out, "critical_fields"))
     _write(audit.null_profile_from_counts(counts), os.path.join(out, "null_profile"))
-    _write(audit.imbalanced_journals(cleaned), os.path.join(out, "imbalanced_journals"))
+    _write(audit.imbalanced_journals(numeric if numeric is not None else cleaned), os.path.join(out, "imbalanced_journals"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -139,7 +141,9 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
     ``imbalanced_journals`` (exact, from numeric amounts).
 
     The raw input is scanned once: row counts are observed while ``staged`` is written, and
-    the whole-table currency rule reads only the currency column of ``staged``.
+    the whole-table currency rule reads only the currency column of ``staged``. NULL counts
+    come from the written journal (formatting never turns a value into NULL or back) and
+    balances from ``staged``, where amounts are still numbers.
     """
     out = _folder(spark, "journal_cleaning", output_dir)
     lines = journal_lines(spark, data_dir, spread=True)
@@ -159,12 +163,13 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
         "rows_in bigint, rows_kept bigint, rows_flagged bigint, rows_strict bigint",
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
 
-    cleaned = missing.fill_currency(_journal(spark, os.path.join(out, "staged")))
-    _write_findings(spark, cleaned, out)
-
-    display = cleaned.withColumn("functional_amount", format_grouped(F.col("functional_amount"), 2))
+    staged = _journal(spark, os.path.join(out, "staged"))
+    display = missing.fill_currency(staged).withColumn(
+        "functional_amount", format_grouped(F.col("functional_amount"), 2)
+    )
     _write(display, os.path.join(out, "journal"))
     journal = _journal(spark, os.path.join(out, "journal"))
+    _write_findings(spark, journal, out, numeric=staged)
     journal.select(json_record(journal).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
     return journal
 

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from ledgerprep.operators import audit, rows
+from ledgerprep.operators import audit, missing, rows
 from ledgerprep.plans import jobs
 from ledgerprep.schema import JOURNAL_COLUMNS
 from ledgerprep.sources.tables import journal_lines
@@ -40,9 +40,12 @@ def test_cleaning_run_outputs(spark, odd_dir):
     assert records.count() == journal.count()
     first = json.loads(records.first().value)
     assert list(first) == list(JOURNAL_COLUMNS)
-    staged = spark.read.parquet(os.path.join(out, "staged"))
+    staged = spark.read.parquet(os.path.join(out, "staged")).select(*JOURNAL_COLUMNS)
     imbalanced = spark.read.parquet(os.path.join(out, "imbalanced_journals"))
     assert imbalanced.exceptAll(audit.imbalanced_journals(staged)).count() == 0
+    written_profile = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "null_profile")).collect())
+    numeric_profile = sorted(tuple(r) for r in audit.null_profile(missing.fill_currency(staged)).collect())
+    assert written_profile == numeric_profile
 
 
 def test_handle_missing_job_is_idempotent_shape(spark, sf_tiny):
