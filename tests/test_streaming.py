@@ -147,3 +147,25 @@ def test_alerts_are_emitted_once_per_completed_day(spark, odd_dir):
     emitted = stream.emitted_alerts(spark, out)
     last_day = table.select(F.max("day")).collect()[0][0]
     assert _rows(emitted) == _rows(table.where(F.col("day") < last_day))
+
+
+def test_stream_tables_equal_reference_sql(spark, odd_dir):
+    """The daily tables of the streaming jobs equal their reference SQL over the whole input."""
+    import duckdb
+
+    from ledgerprep.plans.sql import reference_sql
+
+    lines = journal_lines(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="landing-")
+    lines.write.parquet(os.path.join(root, "all"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW journal_lines AS SELECT * FROM read_parquet('{odd_dir}/journal_lines.parquet')")
+    for start, table, sql in (
+        (stream.start_daily_line_counts, stream.daily_line_counts_table, "daily_line_counts"),
+        (stream.start_imbalance_alerts, stream.imbalance_alerts_table, "daily_imbalance_alerts"),
+    ):
+        out = tempfile.mkdtemp(prefix="stream-out-")
+        stream.run_until_caught_up(start(journal_arrivals(spark, root, 1), out))
+        got = _rows(table(spark, out))
+        want = Counter(tuple(r) for r in con.execute(reference_sql(sql)).fetchall())
+        assert got == want, sql
