@@ -14,6 +14,7 @@ during that write, so they cost no extra scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -214,16 +215,26 @@ def quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def landed_extract_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse landed CSV extracts, append their lines to the journal table and mark each
-    extract loaded. Returns the loaded lines: ``extract_id, row_num`` and the 18 fields."""
+    extract loaded. Returns the loaded lines: ``extract_id, row_num`` and the 18 fields.
+
+    Loading is incremental and safe to re-run: extracts already marked in
+    ``extract_status`` are skipped; a run writes its lines under its own ``load_run``
+    partition and only then marks its extracts with that run. Readers keep lines of marked
+    runs only, so a run that stops before marking leaves nothing visible, and its extracts
+    are loaded again by the next run.
+    """
     out = _folder(spark, "landed_load", output_dir)
+    journal_path, status_path = os.path.join(out, "journal"), os.path.join(out, "extract_status")
+    run = uuid.uuid4().hex
     text = read_table(spark, data_dir, "extract_text").select("extract_id", "line_no", "line")
-    _write(load_journal_records(text), os.path.join(out, "journal"), mode="append")
-    loaded = _read(spark, os.path.join(out, "journal"))
-    _write(
-        loaded.select("extract_id").distinct().withColumn("status", F.lit("loaded")),
-        os.path.join(out, "extract_status"),
-    )
-    return loaded
+    if table_exists(spark, status_path):
+        text = text.join(_read(spark, status_path).select("extract_id"), "extract_id", "left_anti")
+    records = load_journal_records(text).withColumn("load_run", F.lit(run))
+    _write(records, journal_path, mode="append", partition_by=["load_run"])
+    marked = text.where(F.col("line_no") == 0).select("extract_id").distinct()
+    _write(marked.withColumn("status", F.lit("loaded")).withColumn("load_run", F.lit(run)), status_path, mode="append")
+    committed = _read(spark, status_path).select("load_run").distinct()
+    return _read(spark, journal_path).join(committed, "load_run", "left_semi").drop("load_run")
 
 
 def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

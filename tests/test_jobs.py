@@ -112,3 +112,12 @@ def test_redelivery_upsert_rewrites_only_touched_buckets(spark, data_root):
     result = spark.read.parquet(table).select(*lines.columns)
     expected = lines.join(winning_extracts(extracts).select("extract_id"), "extract_id", "left_semi").select(*lines.columns)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_landed_load_is_incremental_and_rerunnable(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="job-")
+    first = sorted(tuple(r) for r in jobs.landed_extract_load(spark, sf_small, out).collect())
+    again = sorted(tuple(r) for r in jobs.landed_extract_load(spark, sf_small, out).collect())
+    assert first == again and len(first) > 0
+    status = spark.read.parquet(os.path.join(out, "extract_status"))
+    assert status.count() == status.select("extract_id").distinct().count()
