@@ -31,7 +31,6 @@ _FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 def split_csv_line(line: Column) -> Column:
     """``array<string>`` of the fields of one CSV line (quotes resolved, empty as NULL)."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-
     return F.transform(raw, lambda x: F.nullif(_unquote(x), F.lit("")))
 
 
