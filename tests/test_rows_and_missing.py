@@ -124,3 +124,12 @@ def test_handle_missing_is_idempotent(spark, odd_dir):
 def test_currency_rule_is_a_scalar_subquery(spark, sf_tiny):
     plan = missing.fill_currency(journal_lines(spark, sf_tiny))._jdf.queryExecution().executedPlan().toString()
     assert "Subquery" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_skip_empty_rows_modes(spark):
+    df = _lines(spark, [{"row_num": 1}, {"row_num": 2, "je_number": "J", "fiscal_year": " "}])
+    assert [r.row_num for r in rows.skip_empty_rows(df).collect()] == [2]
+    assert [r.is_empty_row for r in rows.skip_empty_rows(df, mode="flag").orderBy("row_num").collect()] == [True, False]
+    assert rows.skip_empty_rows(df, ["je_number"], mode="strict").count() == 1
+    assert rows.skip_empty_rows(df, ["fiscal_year"], mode="strict").count() == 0
+    assert rows.skip_empty_rows(df, None, mode="strict").count() == 2
