@@ -135,3 +135,11 @@ def test_double_text_on_every_delivered_amount(spark, odd_dir):
     rows = values.select("x", double_text(F.col("x")).alias("s")).collect()
     assert len(rows) > 1000
     assert [(r.x, r.s) for r in rows if r.s != _plain_double_text(r.x)] == []
+
+
+def test_format_int_plain_keeps_column_types(spark):
+    from ledgerprep.operators.formatting import format_int_plain
+
+    df = spark.createDataFrame([(42, 42.0, "42", None)], "i bigint, d double, s string, n string")
+    r = format_int_plain(df, ["i", "d", "s", "n"]).collect()[0]
+    assert (r.i, r.d, r.s, r.n) == ("42", "42.0", "42.0", "0.0")
