@@ -143,3 +143,13 @@ def test_format_int_plain_keeps_column_types(spark):
     df = spark.createDataFrame([(42, 42.0, "42", None)], "i bigint, d double, s string, n string")
     r = format_int_plain(df, ["i", "d", "s", "n"]).collect()[0]
     assert (r.i, r.d, r.s, r.n) == ("42", "42.0", "42.0", "0.0")
+
+
+def test_padded_ints_on_numeric_columns(spark):
+    from ledgerprep.operators.formatting import format_int_padded
+
+    df = spark.createDataFrame(
+        [(1, 12.7, -42), (2, 1.0e7, 7), (3, float("nan"), None), (4, -0.5, 0)], "k int, d double, i bigint"
+    )
+    got = [(r.d, r.i) for r in format_int_padded(df, ["d", "i"], 5).orderBy("k").collect()]
+    assert got == [("00012", "-0042"), ("10000000", "00007"), (None, None), ("00000", "00000")]
