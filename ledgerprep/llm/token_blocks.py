@@ -59,32 +59,49 @@ def _unpacked(words: np.ndarray, width: int, rows: int) -> np.ndarray:
     return np.ascontiguousarray(lanes.T).ravel()
 
 
-def encode_block(ids: np.ndarray) -> bytes:
-    """One block of 1 to 4,096 ids."""
-    low = int(ids.min())
-    offsets = (ids - np.uint32(low)).astype(np.uint32)
-    place = min(len(ids) - 1, len(ids) * FITTING_PERCENTILE // 100)
-    width = int(np.partition(offsets, place)[place]).bit_length()
-    outside = np.flatnonzero(offsets >> np.uint32(width)) if width < 32 else np.zeros(0, np.int64)
-    exceptions = offsets[outside]
-    padded = np.zeros(-(-len(ids) // 64) * 64, np.uint32)
-    padded[: len(ids)] = offsets
-    padded[outside] = 0
-    head = np.array([len(ids), low, width, len(outside)], "<u4")
-    return b"".join(
-        [head.tobytes(), _packed(padded, width).astype("<u8").tobytes(), outside.astype("<u2").tobytes(), exceptions.astype("<u4").tobytes()]
-    )
-
-
-def decode_block(data: bytes | memoryview, start: int = 0) -> np.ndarray:
-    """The ids of the block that begins at byte ``start``."""
-    n, low, width, n_outside = np.frombuffer(data, "<u4", 4, start).tolist()
-    rows, at = -(-n // 64), start + 16
-    offsets = _unpacked(np.frombuffer(data, "<u8", rows * width, at), width, rows)[:n]
-    at += rows * width * 8
-    outside = np.frombuffer(data, "<u2", n_outside, at)
-    offsets[outside] = np.frombuffer(data, "<u4", n_outside, at + 2 * n_outside)
-    return offsets + np.uint32(low)
+def encode_blocks(ids: np.ndarray, size: int = BLOCK_IDS) -> list[bytes]:
+    """Blocks of ``size`` ids each; the number of ids must be a multiple of it.
+
+    Blocks of one width are packed together.
+    """
+    table = ids.reshape(-1, size)
+    lows = table.min(axis=1)
+    offsets = np.zeros((len(table), -(-size // 64) * 64), np.uint32)
+    offsets[:, :size] = table - lows[:, None]
+    place = min(size - 1, size * FITTING_PERCENTILE // 100)
+    fitting = np.partition(offsets[:, :size], place, axis=1)[:, place]
+    widths = np.frexp(fitting.astype(np.float64))[1]  # bits of the fitting value
+    made: list[bytes] = [b""] * len(table)
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        values = offsets[rows]
+        block, outside = np.nonzero(values >> np.uint32(width)) if width < 32 else (rows[:0], rows[:0])
+        exceptions = values[block, outside].astype("<u4")
+        values[block, outside] = 0
+        packed = _packed(values.ravel(), width).astype("<u8").reshape(len(rows), -1)
+        edges = np.searchsorted(block, np.arange(len(rows) + 1))
+        for i, row in enumerate(rows):
+            part = slice(edges[i], edges[i + 1])
+            head = np.array([size, lows[row], width, edges[i + 1] - edges[i]], "<u4")
+            made[row] = b"".join([head.tobytes(), packed[i].tobytes(), outside[part].astype("<u2").tobytes(), exceptions[part].tobytes()])
+    return made
+
+
+def decode_blocks(data: bytes | memoryview, starts: list[int]) -> np.ndarray:
+    """The ids of the blocks that begin at the given bytes, in order; blocks of one shape are unpacked together."""
+    heads = np.array([np.frombuffer(data, "<u4", 4, s) for s in starts]).reshape(-1, 4).astype(np.int64)
+    ends = np.cumsum(heads[:, 0])
+    ids = np.empty(ends[-1] if len(ends) else 0, np.uint32)
+    for n, width in np.unique(heads[:, [0, 2]], axis=0).tolist():
+        rows, words = np.flatnonzero((heads[:, 0] == n) & (heads[:, 2] == width)), -(-n // 64) * width
+        packed = np.concatenate([np.frombuffer(data, "<u8", words, starts[r] + 16) for r in rows])
+        values = _unpacked(packed, width, len(rows) * -(-n // 64)).reshape(len(rows), -1)
+        for i, row in enumerate(rows):
+            low, n_outside, at = heads[row, 1], heads[row, 3], starts[row] + 16 + 8 * words
+            outside = np.frombuffer(data, "<u2", n_outside, at)
+            values[i, outside] = np.frombuffer(data, "<u4", n_outside, at + 2 * n_outside)
+            ids[ends[row] - n : ends[row]] = values[i, :n] + np.uint32(low)
+    return ids
 
 
 def _file_parts(pieces: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], totals: list[int]) -> Iterator[bytes]:
@@ -96,15 +113,14 @@ def _file_parts(pieces: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], tot
         sizes.append(some_sizes)
         rest = np.concatenate([rest, ids])
         whole = len(rest) // BLOCK_IDS * BLOCK_IDS
-        for at in range(0, whole, BLOCK_IDS):
-            block = encode_block(rest[at : at + BLOCK_IDS])
+        for block in encode_blocks(rest[:whole]) if whole else []:
             starts.append(place)
             place += len(block)
             yield block
         rest = rest[whole:]
     if len(rest):
         starts.append(place)
-        yield encode_block(rest)
+        yield encode_blocks(rest, len(rest))[0]
     sizes = np.concatenate(sizes)
     totals[:] = [len(sizes), int(sizes.sum())]
     yield np.concatenate([*doc_ids, sizes, np.array([*starts, len(sizes), len(starts)], np.int64)]).astype("<i8").tobytes()
@@ -172,7 +188,7 @@ def read_file(file: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for block in range(0, n_blocks, 256):
             last = min(block + 256, n_blocks)
             data = source.read_at(starts[last] - starts[block], starts[block])
-            held = np.concatenate([held, *(decode_block(data, s - starts[block]) for s in starts[block:last])])
+            held = np.concatenate([held, decode_blocks(data, [s - starts[block] for s in starts[block:last]])])
             passed = ends[done - 1] if done else 0
             ready = int(np.searchsorted(ends, passed + len(held), side="right"))
             if ready > done:
@@ -198,6 +214,7 @@ def token_file_digest(files: DataFrame) -> DataFrame:
                     )
                     start += int(ends[-1])
 
-    spread = files.select("file", "start").repartition("file")
+    # Short rows that stand for much work: a fixed number of tasks keeps them apart.
+    spread = files.select("file", "start").repartition(max(1, files.count()), "file")
     found = spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
     return found.withColumn("doc_id", F.when(F.col("doc_id") != -(2**63), F.col("doc_id")))

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerprep.config import new_run_dir
-from ledgerprep.llm.token_blocks import decode_block, encode_block, token_file_digest, write_token_files
+from ledgerprep.llm.token_blocks import decode_blocks, encode_blocks, token_file_digest, write_token_files
 from ledgerprep.llm.token_counts import count_tokens
 from ledgerprep.llm.tokenizing import token_ids, token_lengths
 
@@ -59,7 +59,8 @@ def test_blocks_round_trip(n, high):
     random_ids = np.random.default_rng(n).integers(0, high + 1, n, dtype=np.uint64).astype(np.uint32)
     few_large = np.where(np.arange(n) % 97 == 5, high, 3).astype(np.uint32)
     for ids in (random_ids, few_large, np.full(n, high, np.uint32)):
-        assert (decode_block(b"head" + encode_block(ids), 4) == ids).all()
+        blocks = encode_blocks(np.concatenate([ids, ids[::-1]]), n)
+        assert (decode_blocks(b"head" + b"".join(blocks), [4, 4 + len(blocks[0])]) == np.concatenate([ids, ids[::-1]])).all()
 
 
 def test_files_round_trip_in_order(spark, odd_texts, tokenizer_path):
