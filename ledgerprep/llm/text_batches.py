@@ -25,6 +25,8 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+_HASHED_BYTES = 1 << 20
+
 # Odd multiplier of the polynomial word hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -92,7 +94,7 @@ def _grown_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverse_powers
     if len(_powers) < n:
         for base in (_BASE, _INVERSE):
-            factors = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+            factors = np.full(max(n, _HASHED_BYTES + 1), base, dtype=np.uint64)
             factors[0] = 1
             made = np.multiply.accumulate(factors)
             if base == _BASE:
@@ -105,12 +107,22 @@ def _grown_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span; equal spans hash alike on every machine.
 
-    Prefix sums of a polynomial give all spans' hashes in a few passes over the bytes.
+    Spans must be in order and not overlap. Prefix sums of a polynomial give the hashes of
+    many spans in a few passes over the bytes, about a million bytes at a time.
     """
-    powers, inverse = _grown_powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    hashes = np.empty(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        origin = starts[done]
+        upto = max(done + 1, int(np.searchsorted(ends, origin + _HASHED_BYTES, side="right")))
+        first, last = starts[done:upto] - origin, ends[done:upto] - origin
+        part = data[origin : origin + last[-1]]
+        powers, inverse = _grown_powers(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[part] * powers[: len(part)], out=sums[1:])
+        hashes[done:upto] = mixed((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
+        done = upto
+    return hashes
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
