@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,11 +58,10 @@ def mix_sources(
     rows = docs.select(F.struct("*").alias("row")).withColumn("part", named[F.col(f"row.`{source}`")])
     sizes = rows.where("part is not null").groupBy("part").agg(F.sum(F.octet_length(f"row.`{text}`")).alias("size"))
     sizes = sizes.where("size > 0").withColumn("weight", shares[F.col("part")])
-    total = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    rates = sizes.join(F.broadcast(total)).select(
-        "part",
-        _poisson_steps(epochs * F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).alias("steps"),
-    )
+    # One row per weight at most, so the totals may be taken in one task.
+    everything = Window.partitionBy(F.lit(0))
+    rate = epochs * F.col("weight") / F.sum("weight").over(everything) * F.sum("size").over(everything) / F.col("size")
+    rates = sizes.withColumn("rate", rate).select("part", _poisson_steps(F.col("rate")).alias("steps"))
     identity = F.xxhash64(F.lit(seed), *[f"row.`{c}`" for c in docs.columns if dict(docs.dtypes)[c] not in ("variant",)])
     drawn = rows.withColumn("identity", identity).join(F.broadcast(rates), "part", "left")
     # 53 random bits as a number in [0, 1); the copies are the steps that it passes.
