@@ -61,13 +61,16 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), safe)
 
 
-def write_warc(pages: DataFrame, folder: str, key: str, url: str, payload: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_warc(
+    pages: DataFrame, folder: str, key: str, url: str, payload: str, date: str = "1970-01-01T00:00:00Z", compression: str = "gzip"
+) -> None:
     """Write one WARC 1.1 record per row of ``pages`` (see :func:`with_revisits`) to ``folder``.
 
     Records are HTTP responses; a page with refers_to becomes a revisit record without
     payload, whose HTTP header still gives the payload's length. A null payload is empty and
     a null url is left out. Files are written by Spark, so any storage that Spark writes to
-    will do, and a lost task is written again.
+    will do, and a lost task is written again. With "gzip" each file is one gzip stream;
+    "none" writes plain records, whose payloads a reader can seek past.
     """
     urn = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     content = F.coalesce(F.col(payload), F.lit(""))
@@ -93,7 +96,7 @@ def write_warc(pages: DataFrame, folder: str, key: str, url: str, payload: str,
         F.lit(""),
         block,
     )
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(folder)
+    pages.select(record.alias("value")).write.options(lineSep="\r\n\r\n", compression=compression).text(folder)
 
 
 class WarcFiles(InputPartition):

@@ -104,7 +104,7 @@ PAGES = [(5, "http://a/5", LONG), (3, "http://a/3", LONG), (9, None, LONG), (4,
 def test_archive_round_trip_and_pushdown(spark, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     folder = new_run_dir(spark, "test_warc")
-    warc.write_warc(warc.with_revisits(pages, "page_id", "html"), folder, "page_id", "url", "html")
+    warc.write_warc(warc.with_revisits(pages, "page_id", "html"), folder, "page_id", "url", "html", compression="none")
     got = {r.record_id: r for r in warc.read_warc(spark, folder).collect()}
     assert len(got) == len(PAGES)
     for page_id, _, html in PAGES:
