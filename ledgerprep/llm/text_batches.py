@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text bytes handled at once inside a task; a longer single text is handled alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 from ledgerprep.llm.text_batches import encoded
 
 # Encoded pieces remembered by a worker between batches.
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 1_000_000
 
 # Text bytes encoded together; larger batches repeat fewer words.
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 8_000_000
 
 # A byte that may belong to white space: ASCII space and control characters, and the lead
 # bytes of the multi-byte space characters.

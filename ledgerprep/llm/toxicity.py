@@ -33,6 +33,9 @@ SAMPLE_TEXT_CHARS = 5_000
 # How much more the highest-scoring passages count by the end of training.
 SHARPEN = 5
 
+# Every character takes part in n-grams of four sizes, so slices are kept short.
+_SLICE_BYTES = 1_000_000
+
 _EDGE = 0  # stands for everything that is not part of a word
 _LETTER = np.ones(0x110000, dtype=bool)
 _LETTER[:128] = [chr(i).isalnum() for i in range(128)]
@@ -167,10 +170,11 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "t
 
     Null and empty texts have no passage with words and get the model's constant score.
     """
-    return map_texts(docs, text, keep, "score double", lambda texts: {"score": model.probabilities(texts)})
+    return map_texts(docs, text, keep, "score double", lambda texts: {"score": model.probabilities(texts)}, _SLICE_BYTES)
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores below ``limit``, all columns as they were."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return score(rows, model, ["row"]).where(F.col("score") < limit).select("row.*")
+    work = lambda texts: {"__toxicity": model.probabilities(texts)}
+    scored = map_texts(docs, text, docs.columns, "__toxicity double", work, _SLICE_BYTES)
+    return scored.where(F.col("__toxicity") < limit).drop("__toxicity")
