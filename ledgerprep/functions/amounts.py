@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|Infinity|-Infinity)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(NaN|Infinity|-Infinity)\z"
 
 # Scale and precision of exact money sums: 16 integer digits and 2 decimals.
 MONEY_TYPE = "decimal(18,2)"

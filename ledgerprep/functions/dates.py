@@ -100,7 +100,7 @@ FORMS: list[tuple[str, str, tuple[str, ...]]] = (
         _form(_BEFORE + _YEAR4 + r"-(\d{1,2})(?![-/.]?\d)", "$1-$2-1", (_YMD,)),
         _form(r"(?<!\d[-/.])" + _BEFORE + r"(\d{1,2})/" + _YEAR4 + _AFTER, "$2-$1-1", (_YMD,)),
         _form(
-            r"(?i)(?<!\d )(?<!\d(?:st|nd|rd|th) )" + _WORD_START + _MONTH + r"\.? +" + _YEAR4 + _AFTER,
+            "(?i)" + _WORD_START + r"(?<!\d {1,20})(?<!\d(?:st|nd|rd|th) {1,20})" + _MONTH + r"\.? +" + _YEAR4 + _AFTER,
             "$2-$1-1",
             (_YMON_D,),
         ),

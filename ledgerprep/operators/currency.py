@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.config import materialise
-from ledgerprep.operators.joins import broadcast_if_small
 from ledgerprep.schema import CHECK_BU_MAPPING
 
 
@@ -18,7 +17,7 @@ def fill_from_unit_currency(lines: DataFrame, units: DataFrame) -> DataFrame:
     small reference table, broadcast after a size check so the journal is never shuffled.
     """
     homes = units.select(F.col("bu_code").alias("_bu"), F.col("home_currency").alias("_home")).dropDuplicates(["_bu"])
-    joined = lines.join(broadcast_if_small(homes), lines["business_unit"] == F.col("_bu"), "left")
+    joined = lines.join(homes, lines["business_unit"] == F.col("_bu"), "left")
     filled = F.coalesce(F.col("functional_currency_code"), F.col("_home"), F.lit(CHECK_BU_MAPPING))
     return joined.withColumn("functional_currency_code", filled).select(*lines.columns)
 
@@ -98,7 +97,7 @@ def predict_currency(
         levels.append(F.when(F.col(f"_code_{i}").isNotNull(), F.lit(str(i))))
     if units is not None:
         homes = units.select(normalised_unit(F.col("bu_code")).alias("_unit"), F.col("home_currency").alias("_home"))
-        scored = scored.join(broadcast_if_small(homes.dropDuplicates(["_unit"])), "_unit", "left")
+        scored = scored.join(homes.dropDuplicates(["_unit"]), "_unit", "left")
         codes.append(F.col("_home"))
         confs.append(F.when(F.col("_home").isNotNull(), F.lit(None).cast("double")))
         levels.append(F.when(F.col("_home").isNotNull(), F.lit("home")))
@@ -153,7 +152,7 @@ def home_currency_mismatches(lines: DataFrame, units: DataFrame) -> DataFrame:
         normalised_unit(F.col("business_unit")).alias("_unit"),
         normalised_code(F.col("functional_currency_code")).alias("currency_code"),
     ).where(F.col("currency_code").isNotNull())
-    joined = coded.join(broadcast_if_small(homes.dropDuplicates(["_unit"])), "_unit")
+    joined = coded.join(homes.dropDuplicates(["_unit"]), "_unit")
     return (
         joined.where(F.col("currency_code") != F.upper(F.col("home_currency")))
         .groupBy("business_unit", "home_currency", "currency_code")

@@ -41,9 +41,10 @@ def merge_deliveries(
 
     ``extracts`` lists every delivery known so far. ``existing`` is the current table (with
     ``file_name`` and the bucket column), if any; only its buckets touched by the new lines
-    are read, and rows of deliveries present in ``lines`` are replaced by the new copy. The
+    or holding lines of a delivery that has since lost are read, and rows of deliveries present in ``lines`` are replaced by the new copy. The
     result holds, for every touched bucket, exactly the lines of each file's winning
-    delivery, with repeated lines kept. It is materialised, so it can overwrite the
+    delivery, with repeated lines kept. A bucket left without lines gets one row without an
+    extract, so that overwriting clears it; readers skip such rows. The result is materialised, so it can overwrite the
     buckets it was read from.
     """
     winners = winning_extracts(extracts)
@@ -51,10 +52,16 @@ def merge_deliveries(
     incoming = lines.join(names, "extract_id").withColumn(BUCKET, file_bucket(F.col("file_name"), buckets))
     combined = incoming
     if existing is not None:
-        touched = incoming.select(BUCKET).distinct()
+        # A file delivered again without lines touches its bucket through its old lines.
+        stale = existing.join(winners, "extract_id", "left_anti").select(BUCKET)
+        touched = materialise(incoming.select(BUCKET).unionByName(stale).distinct())
         delivered = incoming.select("extract_id").distinct()
         # Rows of a delivery that arrives again are replaced by its new copy, not kept twice.
         previous = existing.join(touched, BUCKET, "left_semi").join(delivered, "extract_id", "left_anti")
         combined = previous.unionByName(incoming)
     kept = combined.join(winners.select("extract_id"), "extract_id", "left_semi")
-    return materialise(kept)
+    kept = materialise(kept)
+    if existing is None:
+        return kept
+    emptied = touched.join(kept.select(BUCKET).distinct(), BUCKET, "left_anti")
+    return kept.unionByName(emptied, allowMissingColumns=True)

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerprep.config import new_run_dir, table_exists
 from ledgerprep.functions.numbers import format_grouped
@@ -42,13 +43,14 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list
     writer.parquet(path)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A written table; with ``schema`` also one that holds no file yet."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def _journal(spark: SparkSession, path: str) -> DataFrame:
+def _journal(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A written journal table read back with its columns in journal order."""
-    written = _read(spark, path)
+    written = _read(spark, path, schema)
     return written.select(*[c for c in JOURNAL_COLUMNS if c in written.columns])
 
 
@@ -62,7 +64,7 @@ def empty_rows_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``journal`` and ``row_counts`` (``rows_in, rows_kept``).
     """
     out = _folder(spark, "empty_rows", output_dir)
-    lines = journal_lines(spark, data_dir, spread=True)
+    lines = journal_lines(spark, data_dir)
     flagged = rows.flag_empty_rows(lines)
     counts = Observation("row_counts")
     observed = flagged.observe(
@@ -79,14 +81,14 @@ def empty_rows_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def format_dates_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise period, effective date and entry date to dates and write the table."""
     out = _folder(spark, "format_dates", output_dir)
-    _write(normalise_date_columns(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
+    _write(normalise_date_columns(journal_lines(spark, data_dir)), os.path.join(out, "journal"))
     return _journal(spark, os.path.join(out, "journal"))
 
 
 def numeric_fields_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Format amounts as ``1,234.57`` display text and write the table."""
     out = _folder(spark, "numeric_fields", output_dir)
-    formatted = format_float_grouped(journal_lines(spark, data_dir, spread=True), ["functional_amount"], 2)
+    formatted = format_float_grouped(journal_lines(spark, data_dir), ["functional_amount"], 2)
     _write(formatted, os.path.join(out, "journal"))
     return _journal(spark, os.path.join(out, "journal"))
 
@@ -99,7 +101,7 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     the critical-field counts equal those of the input.
     """
     out = _folder(spark, "handle_missing", output_dir)
-    _write(missing.handle_missing(journal_lines(spark, data_dir, spread=True)), os.path.join(out, "journal"))
+    _write(missing.handle_missing(journal_lines(spark, data_dir)), os.path.join(out, "journal"))
     cleaned = _journal(spark, os.path.join(out, "journal"))
     _write_findings(spark, cleaned, out)
     return cleaned
@@ -147,7 +149,7 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
     balances from ``staged``, where amounts are still numbers.
     """
     out = _folder(spark, "journal_cleaning", output_dir)
-    lines = journal_lines(spark, data_dir, spread=True)
+    lines = journal_lines(spark, data_dir)
     counts = Observation("row_counts")
     empty = rows.empty_row(lines)
     observed = lines.observe(
@@ -179,7 +181,7 @@ def json_records_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write every journal line as one JSON object per line; return ``extract_id, row_num,
     record`` read back from the written files."""
     out = _folder(spark, "json_records", output_dir)
-    lines = journal_lines(spark, data_dir, spread=True)
+    lines = journal_lines(spark, data_dir)
     lines.select(json_record(lines).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
     written = spark.read.text(os.path.join(out, "records"))
     return written.select(
@@ -202,7 +204,7 @@ def quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Split non-empty lines into ``clean`` and ``quarantine`` (with ``reasons``); every kept
     line lands in exactly one. Returns the quarantine read back."""
     out = _folder(spark, "quarantine", output_dir)
-    judged = audit.with_quarantine_reasons(journal_lines(spark, data_dir, spread=True))
+    judged = audit.with_quarantine_reasons(journal_lines(spark, data_dir))
     _write(judged, os.path.join(out, "judged"))
     written = _read(spark, os.path.join(out, "judged"))
     _write(written.where(F.size("reasons") == 0).drop("reasons"), os.path.join(out, "clean"))
@@ -234,7 +236,7 @@ def landed_extract_load(spark: SparkSession, data_dir: str, output_dir: str | No
     marked = text.where(F.col("line_no") == 0).select("extract_id").distinct()
     _write(marked.withColumn("status", F.lit("loaded")).withColumn("load_run", F.lit(run)), status_path, mode="append")
     committed = _read(spark, status_path).select("load_run").distinct()
-    return _read(spark, journal_path).join(committed, "load_run", "left_semi").drop("load_run")
+    return _read(spark, journal_path, records.schema).join(committed, "load_run", "left_semi").drop("load_run")
 
 
 def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -249,11 +251,12 @@ def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str
     out = _folder(spark, "redelivery", output_dir)
     table = os.path.join(out, "journal")
     extracts = read_table(spark, data_dir, "ledger_extracts").select("extract_id", "file_name", "received_at")
-    lines = journal_lines(spark, data_dir, spread=True)
+    lines = journal_lines(spark, data_dir)
     existing = _read(spark, table) if table_exists(spark, table) else None
     merged = merge_deliveries(lines, extracts, existing)
     _write(merged, table, partition_by=[BUCKET], partitionOverwriteMode="dynamic")
-    return _journal(spark, table)
+    # Rows without an extract only stand for buckets whose files have no lines left.
+    return _journal(spark, table, merged.schema).where(F.col("extract_id").isNotNull())
 
 
 # --- catalog ---------------------------------------------------------------------------

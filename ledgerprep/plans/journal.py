@@ -81,7 +81,7 @@ def handled_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective date text and the date read from it."""
-    lines = journal_lines(spark, data_dir, spread=True).select("extract_id", "row_num", "effective_date")
+    lines = journal_lines(spark, data_dir).select("extract_id", "row_num", "effective_date")
     return parse_dates(lines, "effective_date", "parsed_date")
 
 
@@ -188,12 +188,12 @@ def zeroed_amount_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose effective date text is present but unreadable."""
-    return audit.date_parse_failures(journal_lines(spark, data_dir, spread=True))
+    return audit.date_parse_failures(journal_lines(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty lines failing validation, with every reason (nothing written)."""
-    return audit.quarantine_bad_lines(journal_lines(spark, data_dir, spread=True))
+    return audit.quarantine_bad_lines(journal_lines(spark, data_dir))
 
 
 def unit_currency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,4 +216,4 @@ def unit_home_currency_mismatches(spark: SparkSession, data_dir: str) -> DataFra
 
 def late_line_report(spark: SparkSession, data_dir: str, min_lag_days: int = 60) -> DataFrame:
     """Lines received two months or more after their effective date."""
-    return audit.late_lines(journal_lines(spark, data_dir, spread=True), min_lag_days)
+    return audit.late_lines(journal_lines(spark, data_dir), min_lag_days)

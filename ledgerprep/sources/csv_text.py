@@ -19,13 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.operators.matching import conform_headers
+from ledgerprep.operators.matching import ranked_columns
 from ledgerprep.operators.scan import fixed_blocks, running_count
 from ledgerprep.schema import CANONICAL_NAMES, FIELD_FOR_NAME
 
 # One field per match: a leading comma, then a quoted field or a run of non-commas. A comma
 # is put in front of every line so that each field, the first included, starts with one.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive repeat takes a quoted field of any length without recursion.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def split_csv_line(line: Column) -> Column:
@@ -97,9 +98,12 @@ def load_journal_records(text: DataFrame, line_block: int = 1_000_000) -> DataFr
     skipping empty lines: it is the line number minus the empty lines before it, counted
     with a blocked running count so that one huge extract still spreads over many tasks.
     """
+    # Only the column that wins a name supplies its field, also where a losing column's own
+    # label is that name.
     mapping = (
-        conform_headers(header_columns(text))
-        .where(F.col("column_name").isin(*CANONICAL_NAMES))
+        ranked_columns(header_columns(text))
+        .where(F.col("rank") == 1)
+        .withColumnRenamed("match", "column_name")
         .groupBy("extract_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("_pos"))
     )

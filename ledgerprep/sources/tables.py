@@ -33,35 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer splits than cores.
-
-    Parquet splits only at row-group boundaries, so a small table written as one row group
-    is read by one task and every per-row step after it (date parsing, regex checks) runs
-    on one core. A round-robin repartition fixes that. Large inputs have far more splits
-    than cores, so for them this is a no-op and adds no shuffle. Column pruning and filters
-    still reach the scan below the repartition.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Remote (Spark Connect) sessions expose neither; leave the scan as it is.
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def journal_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """Delivered journal lines, columns in journal order.
-
-    ``spread=True`` is for queries with heavy per-row work (date parsing): see
-    :func:`spread_if_undersplit`. Light queries keep the plain scan, whose partial
-    aggregates and limits sit directly on it.
-    """
+def journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered journal lines, columns in journal order."""
     stored = read_table(spark, data_dir, "journal_lines")
     # Keep journal order; a field the stored table lacks stays absent, so rules that need it
     # skip and reports can say it is missing.
-    lines = stored.select(*[c for c in JOURNAL_COLUMNS if c in stored.columns])
-    return spread_if_undersplit(lines) if spread else lines
+    return stored.select(*[c for c in JOURNAL_COLUMNS if c in stored.columns])

@@ -1,8 +1,7 @@
 """Streaming sources: files landing in a folder, read in arrival order.
 
 Each delivery (an extract's journal lines, a day's catalog requests, a landed CSV extract as
-numbered text lines) lands as Parquet files. The file source picks files up oldest first,
-a bounded number per micro-batch, and its checkpoint records which files were taken, so a
+numbered text lines) lands as Parquet files. The file source picks files up oldest first, and its checkpoint records which files were taken, so a
 restarted query neither skips nor repeats a file. Sub-folders are read recursively and the
 schema is fixed up front: no inference, every journal field stays text.
 """
@@ -34,12 +33,17 @@ TEXT_LINE_SCHEMA = T.StructType(
 
 
 def landing_stream(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files of ``landing_dir`` as a stream, oldest file first."""
+    """Parquet files of ``landing_dir`` as a stream, oldest file first.
+
+    A micro-batch takes every file that has landed unless ``max_files_per_trigger`` is set.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        reader
         .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
         # Deliveries may be old when first seen (back-filled history); keep them all.
@@ -48,16 +52,16 @@ def landing_stream(
     )
 
 
-def journal_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def journal_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Journal lines as they land, with the stored journal schema."""
     return landing_stream(spark, landing_dir, JOURNAL_SCHEMA, max_files_per_trigger)
 
 
-def request_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def request_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Catalog requests as they land."""
     return landing_stream(spark, landing_dir, REQUEST_SCHEMA, max_files_per_trigger)
 
 
-def landed_text_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_text_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed CSV extracts as numbered text lines, one file per extract."""
     return landing_stream(spark, landing_dir, TEXT_LINE_SCHEMA, max_files_per_trigger)
