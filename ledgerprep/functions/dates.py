@@ -17,19 +17,21 @@ calendar date wins:
 Numbers are whole digit runs, so ``20240315`` is never read as ``2024-03-01`` plus junk.
 Anything else gives NULL, never an error, whatever the session's ANSI setting.
 
-Each form is one small pipeline in the JVM: ``regexp_extract`` finds the token,
-``regexp_replace`` rewrites it as ``year-month-day`` text, and ``try_to_date`` checks that the
-date exists. ``coalesce`` stops at the first form that gives a date, so a typical ISO value
-costs two regex steps, and the expression stays small enough for whole-stage codegen.
+Each form is one small pipeline in the JVM: a pattern finds the token, ``regexp_replace``
+rewrites the text as ``year-month-day``, and a cast checks that the date exists. ``coalesce`` stops at the first form that gives a date. Text without a separator or a
+month name is tried only against the forms that need neither, so a month such as ``202403``
+or a plain word does not run through every pattern.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month names, three-letter or full. The lookahead captures the three-letter stem, which the
-# date parser reads with the ``MMM`` pattern in any case.
+# Month names, three-letter or full. The lookahead captures the three-letter stem.
 _MONTH = (
     r"(?=(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))"
     r"(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
@@ -40,86 +42,110 @@ _DAY = r"(\d{1,2})(?:st|nd|rd|th)?"
 _YEAR4 = r"((?!0000)\d{4})"
 _BEFORE = r"(?<!\d)"
 _AFTER = r"(?!\d)"
-# Two-digit years split by century so the rewrite can prefix 19 or 20.
-_YY_19 = r"(69|[7-9]\d)"
-_YY_20 = r"([0-5]\d|6[0-8])"
+_YEAR2 = r"(\d{2})"
+
+_MONTH_NAME = "(?i)jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
+_MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
-_YMD = "y-M-d"
-_YDM = "y-d-M"
-_YMON_D = "y-MMM-d"
 
+class Form(NamedTuple):
+    """One way to write a date: its pattern, its rewrites as year-month-day in the order to
+    try them, and what any text in this form must contain (see ``_PRESENT``)."""
 
-def _form(pattern: str, rewrite: str, formats: tuple[str, ...]) -> tuple[str, str, tuple[str, ...]]:
-    return pattern, rewrite, formats
+    pattern: str
+    rewrites: tuple[str, ...]
+    needs: str = "separator"
 
 
-def _numeric_forms(year: str, century: str) -> tuple[str, str, tuple[str, ...]]:
-    return _form(
-        _BEFORE + r"(\d{1,2})([-/.])(\d{1,2})\2" + year + _AFTER,
-        century + "$4-$1-$3",
-        (_YMD, _YDM),
-    )
+def _numeric_form(year: str) -> Form:
+    return Form(_BEFORE + r"(\d{1,2})([-/.])(\d{1,2})\2" + year + _AFTER, ("$4-$1-$3", "$4-$3-$1"))
 
 
-def _name_forms(year: str, century: str) -> list[tuple[str, str, tuple[str, ...]]]:
+def _name_forms(year: str) -> list[Form]:
     return [
         # d-MMM-yyyy
-        _form("(?i)" + _BEFORE + _DAY + "-" + _MONTH + "-" + year + _AFTER, century + "$3-$2-$1", (_YMON_D,)),
+        Form("(?i)" + _BEFORE + _DAY + "-" + _MONTH + "-" + year + _AFTER, ("$3-$2-$1",), needs="month name"),
         # d MMM yyyy
-        _form(
+        Form(
             "(?i)" + _BEFORE + _DAY + " +" + _WORD_START + _MONTH + " +" + year + _AFTER,
-            century + "$3-$2-$1",
-            (_YMON_D,),
+            ("$3-$2-$1",),
+            needs="month name",
         ),
         # MMM d, yyyy
-        _form(
+        Form(
             "(?i)" + _WORD_START + _MONTH + r"\.? +" + _DAY + ", *" + year + _AFTER,
-            century + "$3-$1-$2",
-            (_YMON_D,),
+            ("$3-$1-$2",),
+            needs="month name",
         ),
     ]
 
 
-FORMS: list[tuple[str, str, tuple[str, ...]]] = (
+FORMS: list[Form] = (
     # 1. yyyy-M-d, the same separator twice; anything after the day is ignored.
-    [_form(_BEFORE + _YEAR4 + r"([-/.])(\d{1,2})\2(\d{1,2})" + _AFTER, "$1-$3-$4", (_YMD,))]
+    [Form(_BEFORE + _YEAR4 + r"([-/.])(\d{1,2})\2(\d{1,2})" + _AFTER, ("$1-$3-$4",))]
     # 2. M/d/yyyy, then d/M/yyyy.
-    + [_numeric_forms(_YEAR4, "")]
+    + [_numeric_form(_YEAR4)]
     # 3. Month names with a four-digit year.
-    + _name_forms(_YEAR4, "")
+    + _name_forms(_YEAR4)
     # 4. yyyyMMdd.
-    + [_form(_BEFORE + _YEAR4 + r"(\d{2})(\d{2})" + _AFTER, "$1-$2-$3", (_YMD,))]
+    + [Form(_BEFORE + _YEAR4 + r"(\d{2})(\d{2})" + _AFTER, ("$1-$2-$3",), needs="digits")]
     # 5. Forms 2 and 3 with a two-digit year.
-    + [_numeric_forms(_YY_19, "19"), _numeric_forms(_YY_20, "20")]
-    + _name_forms(_YY_19, "19")
-    + _name_forms(_YY_20, "20")
+    + [_numeric_form(_YEAR2)]
+    + _name_forms(_YEAR2)
     # 6. A month alone is its first day. A separator and digit after yyyy-M, or a digit and
     #    separator before M/yyyy or a day before MMM yyyy, mark a full date that failed; such
     #    text must not degrade to its month.
     + [
-        _form(_BEFORE + _YEAR4 + r"-(\d{1,2})(?![-/.]?\d)", "$1-$2-1", (_YMD,)),
-        _form(r"(?<!\d[-/.])" + _BEFORE + r"(\d{1,2})/" + _YEAR4 + _AFTER, "$2-$1-1", (_YMD,)),
-        _form(
+        Form(_BEFORE + _YEAR4 + r"-(\d{1,2})(?![-/.]?\d)", ("$1-$2-1",)),
+        Form(r"(?<!\d[-/.])" + _BEFORE + r"(\d{1,2})/" + _YEAR4 + _AFTER, ("$2-$1-1",)),
+        Form(
             "(?i)" + _WORD_START + r"(?<!\d {1,20})(?<!\d(?:st|nd|rd|th) {1,20})" + _MONTH + r"\.? +" + _YEAR4 + _AFTER,
-            "$2-$1-1",
-            (_YMON_D,),
+            ("$2-$1-1",),
+            needs="month name",
         ),
-        _form(_BEFORE + _YEAR4 + r"(\d{2})" + _AFTER, "$1-$2-1", (_YMD,)),
+        Form(_BEFORE + _YEAR4 + r"(\d{2})" + _AFTER, ("$1-$2-1",), needs="digits"),
     ]
 )
 
 
-def _try_form(text: Column, pattern: str, rewrite: str, formats: tuple[str, ...]) -> Column:
-    token = F.nullif(F.regexp_extract(text, pattern, 0), F.lit(""))
-    canonical = F.regexp_replace(token, pattern, rewrite)
-    dates = [F.try_to_date(canonical, fmt) for fmt in formats]
-    return dates[0] if len(dates) == 1 else F.coalesce(*dates)
+_PRESENT = {
+    "separator": lambda text: text.contains("-") | text.contains("/") | text.contains("."),
+    "month name": lambda text: text.rlike(_MONTH_NAME),
+    "digits": lambda text: text.isNotNull(),
+}
+
+
+def _month_number(written: Column) -> Column:
+    """``year-month-day`` text with the month's three-letter stem as a number."""
+    stem = F.lower(F.split_part(written, F.lit("-"), F.lit(2)))
+    month = F.ceil(F.instr(F.lit(_MONTHS), stem) / 3).cast("string")
+    return F.concat_ws("-", F.substring_index(written, "-", 1), month, F.substring_index(written, "-", -1))
+
+
+def _date(text: Column, form: Form) -> Column:
+    dates = []
+    for rewrite in form.rewrites:
+        written = F.regexp_replace(text, "(?s)^.*?" + form.pattern + ".*$", rewrite)
+        if form.needs == "month name":
+            written = _month_number(written)
+        if _YEAR4 not in form.pattern:
+            written = F.concat(F.when(written < "69", "20").otherwise("19"), written)
+        dates.append(written.try_cast("date"))
+    return F.when(text.rlike(form.pattern), dates[0] if len(dates) == 1 else F.coalesce(*dates))
+
+
+def _first_date(text: Column) -> Column:
+    groups = [(needs, list(forms)) for needs, forms in groupby(FORMS, key=lambda form: form.needs)]
+    return F.coalesce(*[F.when(_PRESENT[needs](text), F.coalesce(*[_date(text, f) for f in forms])) for needs, forms in groups])
 
 
 def parse_mixed_date(c: Column) -> Column:
-    """Date from mixed-format text, or NULL. A date column passes through unchanged."""
-    text = c.cast("string")
-    return F.coalesce(*[_try_form(text, p, r, f) for p, r, f in FORMS])
+    """Date from mixed-format text, or NULL. A date column passes through unchanged.
+
+    The forms stand in a lambda because together they would generate a method too large for
+    the JVM to compile, which then runs two to four times slower.
+    """
+    return F.get(F.transform(F.array(c.cast("string")), _first_date), F.lit(0))
 
 
 _ISO_DATE = r"^((?!0000)\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?$"
@@ -130,4 +156,4 @@ def iso_date(c: Column) -> Column:
     space or ``T`` and anything. Other text, impossible dates and NULL give NULL."""
     text = F.trim(c.cast("string"))
     canonical = F.regexp_replace(text, r"(?s)" + _ISO_DATE, "$1-$2-$3")
-    return F.when(text.rlike(r"(?s)" + _ISO_DATE), F.try_to_date(canonical, _YMD))
+    return F.when(text.rlike(r"(?s)" + _ISO_DATE), canonical.try_cast("date"))
