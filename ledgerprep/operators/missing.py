@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from ledgerprep.functions.amounts import coerced_amount
 from ledgerprep.functions.dates import iso_date, parse_mixed_date
 from ledgerprep.functions.text import qcol
+from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
+from ledgerprep.operators.rows import drop_empty_rows
 from ledgerprep.schema import CHECK_BU_MAPPING, UNKNOWN
 
 
@@ -62,10 +64,20 @@ def single_code(df: DataFrame, column: str) -> Column:
     return df.select(F.when(F.min(code) == F.max(code), F.min(code)).alias("code")).scalar()
 
 
-def _with_currency_rule(df: DataFrame, column: str, single: bool, unmapped: bool, unit: str) -> DataFrame:
+def fill_fiscal_year(df: DataFrame) -> DataFrame:
+    """A NULL fiscal year becomes the year of the period or, where that is no date, of the
+    effective date. Fiscal years are taken to be calendar years; other values are kept."""
+    day = F.coalesce(parse_mixed_date(F.col("period")), parse_mixed_date(F.col("effective_date")))
+    year = F.lpad(F.year(day).cast("string"), 4, "0")
+    return df.withColumn("fiscal_year", F.coalesce(F.col("fiscal_year"), year))
+
+
+def _with_currency_rule(
+    df: DataFrame, column: str, single: bool, unmapped: bool, unit: str, judged_over: DataFrame | None = None
+) -> DataFrame:
     if column not in df.columns:
         return df
-    only = single_code(df, column)
+    only = single_code(df if judged_over is None else judged_over, column)
     code = qcol(column)
     flag = unmapped and unit in df.columns
     # Each branch references the subquery once, so it runs once.
@@ -94,10 +106,16 @@ def flag_unmapped_currency(
 
 
 def fill_currency(
-    df: DataFrame, column: str = "functional_currency_code", unit: str = "business_unit"
+    df: DataFrame,
+    column: str = "functional_currency_code",
+    unit: str = "business_unit",
+    judged_over: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole-table currency rule: single code fills all, else NULLs are flagged."""
-    return _with_currency_rule(df, column, single=True, unmapped=True, unit=unit)
+    """The whole-table currency rule: single code fills all, else NULLs are flagged.
+
+    ``judged_over`` names the rows whose codes decide, where they are not those of ``df``.
+    """
+    return _with_currency_rule(df, column, single=True, unmapped=True, unit=unit, judged_over=judged_over)
 
 
 def fill_unknown(df: DataFrame, columns: tuple[str, ...] = ("source", "preparer_id")) -> DataFrame:
@@ -119,3 +137,19 @@ def handle_missing(df: DataFrame) -> DataFrame:
         .transform(fill_currency)
         .transform(fill_unknown)
     )
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Per-line cleaning before the whole-table currency rule and display formatting.
+
+    Empty rows go first, so fills cannot make them look filled; then dates are parsed, a
+    missing period takes the effective month, amounts are coerced, and missing sources and
+    preparers become ``Unknown``.
+    """
+    return (
+        lines.transform(drop_empty_rows)
+        .transform(normalise_date_columns)
+        .transform(fill_period_from_effective)
+        .transform(coerce_amount)
+        .transform(fill_unknown)
+    )

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerprep.config import new_run_dir, table_exists
+from ledgerprep.config import materialise, new_run_dir, table_exists
 from ledgerprep.functions.numbers import format_grouped
 from ledgerprep.functions.records import json_record
 from ledgerprep.operators import audit, keyed, missing, rows
-from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
+from ledgerprep.operators.dates import normalise_date_columns
 from ledgerprep.operators.formatting import format_float_grouped
+from ledgerprep.operators.missing import clean_lines
 from ledgerprep.operators.redelivery import BUCKET, merge_deliveries
 from ledgerprep.schema import JOURNAL_COLUMNS
 from ledgerprep.sources.csv_text import load_journal_records
@@ -119,34 +120,23 @@ def _write_findings(spark: SparkSession, cleaned: DataFrame, out: str, numeric:
     _write(audit.imbalanced_journals(numeric if numeric is not None else cleaned), os.path.join(out, "imbalanced_journals"))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Per-line cleaning before the whole-table currency rule and display formatting.
-
-    Empty rows go first, so fills cannot make them look filled; then dates are parsed, a
-    missing period takes the effective month, amounts are coerced, and missing sources and
-    preparers become ``Unknown``.
-    """
-    return (
-        lines.transform(rows.drop_empty_rows)
-        .transform(normalise_date_columns)
-        .transform(fill_period_from_effective)
-        .transform(missing.coerce_amount)
-        .transform(missing.fill_unknown)
+def _display(cleaned: DataFrame, kept: DataFrame) -> DataFrame:
+    """Cleaned lines as stored: the currency rule judged over ``kept``, amounts as text."""
+    return missing.fill_currency(cleaned, judged_over=kept).withColumn(
+        "functional_amount", format_grouped(F.col("functional_amount"), 2)
     )
 
 
 def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """End-to-end cleaning of all delivered journal lines.
 
-    Writes ``staged`` (per-line cleaning, numeric amounts), ``journal`` (the currency rule
-    applied over the kept lines, amounts as display text), ``records`` (one JSON object per
-    cleaned line), and the findings ``row_counts``, ``critical_fields``, ``null_profile`` and
-    ``imbalanced_journals`` (exact, from numeric amounts).
+    Writes ``journal`` (amounts as display text), ``records`` (one JSON object per cleaned
+    line), and the findings ``row_counts``, ``critical_fields``, ``null_profile`` and
+    ``imbalanced_journals`` (exact, from the amounts before they are formatted).
 
-    The raw input is scanned once: row counts are observed while ``staged`` is written, and
-    the whole-table currency rule reads only the currency column of ``staged``. NULL counts
-    come from the written journal (formatting never turns a value into NULL or back) and
-    balances from ``staged``, where amounts are still numbers.
+    The journal is written once: the whole-table currency rule is a small aggregate over the
+    kept lines that runs first, and row counts are observed during the write. NULL counts
+    come from the written journal (formatting never turns a value into NULL or back).
     """
     out = _folder(spark, "journal_cleaning", output_dir)
     lines = journal_lines(spark, data_dir)
@@ -159,24 +149,50 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
         F.count_if(empty).alias("rows_flagged"),
         F.count_if(rows.required_present(lines)).alias("rows_strict"),
     )
-    _write(clean_lines(observed), os.path.join(out, "staged"))
+    kept = rows.drop_empty_rows(lines)
+    _write(_display(clean_lines(observed), kept), os.path.join(out, "journal"))
     measured = counts.get
     spark.createDataFrame(
         [tuple(measured[k] for k in ("rows_in", "rows_kept", "rows_flagged", "rows_strict"))],
         "rows_in bigint, rows_kept bigint, rows_flagged bigint, rows_strict bigint",
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
 
-    staged = _journal(spark, os.path.join(out, "staged"))
-    display = missing.fill_currency(staged).withColumn(
-        "functional_amount", format_grouped(F.col("functional_amount"), 2)
-    )
-    _write(display, os.path.join(out, "journal"))
     journal = _journal(spark, os.path.join(out, "journal"))
-    _write_findings(spark, journal, out, numeric=staged)
+    _write_findings(spark, journal, out, numeric=kept)
     journal.select(json_record(journal).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
     return journal
 
 
+def incremental_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean only the landed extracts that the cleaned journal does not hold yet.
+
+    Rules are those of :func:`journal_cleaning_run`; the currency rule is judged over the
+    lines loaded before and the new ones together. New lines are appended to ``journal``
+    under the run's own partition and the extracts are then marked in ``extract_status``.
+    Readers keep lines of marked runs only, so a run that stopped half-way is repeated by the
+    next one and no line is stored twice. Returns the cleaned lines of all landed extracts.
+    """
+    out = _folder(spark, "incremental_cleaning", output_dir)
+    journal_path, status_path = os.path.join(out, "journal"), os.path.join(out, "extract_status")
+    run = uuid.uuid4().hex
+    landed = read_table(spark, data_dir, "ledger_extracts").where("status = 'landed'").select("extract_id", "received_at").distinct()
+    new = landed
+    if table_exists(spark, status_path):
+        new = landed.join(_read(spark, status_path), "extract_id", "left_anti")
+    new = materialise(new)
+    text = read_table(spark, data_dir, "extract_text").select("extract_id", "line_no", "line")
+    # Parsed once, although the currency rule and the cleaning both read the records.
+    records = materialise(load_journal_records(text.join(new, "extract_id", "left_semi")).join(new, "extract_id"))
+    loaded = rows.drop_empty_rows(journal_lines(spark, data_dir)).select("functional_currency_code")
+    kept = loaded.unionByName(rows.drop_empty_rows(records).select("functional_currency_code"))
+    cleaned = _display(clean_lines(records), kept).select(*JOURNAL_COLUMNS).withColumn("load_run", F.lit(run))
+    _write(cleaned, journal_path, mode="append", partition_by=["load_run"])
+    _write(new.select("extract_id", F.lit("loaded").alias("status"), F.lit(run).alias("load_run")), status_path, mode="append")
+    committed = _read(spark, status_path).join(landed, "extract_id", "left_semi").select("extract_id", "load_run")
+    stored = _read(spark, journal_path, cleaned.schema).join(committed, ["extract_id", "load_run"], "left_semi")
+    return stored.select(*JOURNAL_COLUMNS)
+
+
 def json_records_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every journal line as one JSON object per line; return ``extract_id, row_num,
     record`` read back from the written files."""

@@ -66,6 +66,11 @@ def flag_unmapped_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.flag_unmapped_currency(journal_lines(spark, data_dir))
 
 
+def fiscal_year_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's fiscal year, a NULL one taken from the period or effective date."""
+    return missing.fill_fiscal_year(journal_lines(spark, data_dir)).select("extract_id", "row_num", "fiscal_year")
+
+
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, with NULL source and preparer set to ``Unknown``."""
     return missing.fill_unknown(journal_lines(spark, data_dir))

@@ -16,11 +16,11 @@ file anywhere. The rules follow Spark's own CSV reader defaults:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprep.operators.matching import ranked_columns
-from ledgerprep.operators.scan import fixed_blocks, running_count
+from ledgerprep.operators.scan import fixed_blocks
 from ledgerprep.schema import CANONICAL_NAMES, FIELD_FOR_NAME
 
 # One field per match: a leading comma, then a quoted field or a run of non-commas. A comma
@@ -89,14 +89,17 @@ def header_columns(text: DataFrame) -> DataFrame:
     )
 
 
-def load_journal_records(text: DataFrame, line_block: int = 1_000_000) -> DataFrame:
+def load_journal_records(text: DataFrame, line_block: int = 10_000) -> DataFrame:
     """Landed CSV extracts as journal rows: ``extract_id, row_num`` and the 18 journal fields
     as text.
 
     Header labels map to canonical names with the conforming rules; a journal field no label
     maps to is NULL and unmapped labels are dropped. ``row_num`` counts records from 1,
-    skipping empty lines: it is the line number minus the empty lines before it, counted
-    with a blocked running count so that one huge extract still spreads over many tasks.
+    skipping empty lines: it is the line number minus the empty lines before it.
+
+    Header mapping and empty lines go into one small table with a row per block of lines, so
+    the text itself takes part in a single join, keyed by extract and block: one huge extract
+    still spreads over many tasks.
     """
     # Only the column that wins a name supplies its field, also where a losing column's own
     # label is that name.
@@ -107,16 +110,20 @@ def load_journal_records(text: DataFrame, line_block: int = 1_000_000) -> DataFr
         .groupBy("extract_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("_pos"))
     )
-    lines = text.where(F.col("line_no") > 0).select(
-        "extract_id", "line_no", "line", (F.col("line") == F.lit("")).alias("_empty"), fixed_blocks("line_no", line_block).alias("_block")
-    )
-    numbered = running_count(lines, ["extract_id"], "line_no", "_empty", "_empties_before", "_block")
-    records = numbered.where(~F.col("_empty")).select(
-        "extract_id",
-        (F.col("line_no") - F.col("_empties_before")).cast("long").alias("row_num"),
-        split_csv_line(F.col("line")).alias("_fields"),
+    block = fixed_blocks("line_no", line_block).alias("_block")
+    empty = F.when(F.col("line") == F.lit(""), F.col("line_no"))
+    earlier = Window.partitionBy("extract_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        text.where(F.col("line_no") > 0)
+        .select("extract_id", block, empty.alias("_empty"))
+        .groupBy("extract_id", "_block")
+        .agg(F.collect_list("_empty").alias("_empties"))
+        .withColumn("_earlier", F.coalesce(F.sum(F.size("_empties")).over(earlier), F.lit(0)))
+        .join(mapping, "extract_id", "left")
     )
-    joined = records.join(mapping, "extract_id", "left")
+    joined = _records(text).withColumn("_block", fixed_blocks("line_no", line_block)).join(blocks, ["extract_id", "_block"])
+    before = F.size(F.filter("_empties", lambda n: n < F.col("line_no"))) + F.col("_earlier")
+    joined = joined.withColumn("row_num", (F.col("line_no") - before).cast("long"))
     fields = [
         F.get(F.col("_fields"), F.element_at(F.col("_pos"), F.lit(name)) - 1).alias(FIELD_FOR_NAME[name])
         for name in CANONICAL_NAMES

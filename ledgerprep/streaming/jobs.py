@@ -5,11 +5,10 @@ output folder holding its checkpoint and tables, and returns the started
 :class:`~pyspark.sql.streaming.StreamingQuery`. A matching ``*_table`` function reads the
 current result. Restarting a job with the same folder resumes from its checkpoint:
 
-* stateless jobs write through Spark's file sink, whose commit log makes every micro-batch
-  land exactly once;
+* stateless jobs append each micro-batch to a :class:`~ledgerprep.streaming.sinks.ChangeLog`,
+  whose per-batch partitions are overwritten if a batch is re-run;
 * stateful jobs keep running aggregates in the state store (update mode) and publish the
-  changed rows of each micro-batch to a :class:`~ledgerprep.streaming.sinks.ChangeLog`,
-  whose per-batch partitions are overwritten if a batch is re-run.
+  changed rows of each micro-batch to such a log.
 
 No job drops late lines: aggregates are keyed by arrival day or by journal, never closed by
 a watermark, so a line that arrives months after its effective date still counts.
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerprep.functions.amounts import MONEY_TYPE, coerced_amount, money
-from ledgerprep.operators import keyed, missing, rows
+from ledgerprep.operators import keyed, rows
 from ledgerprep.operators.audit import missing_critical_lines
-from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
+from ledgerprep.operators.missing import clean_lines
 from ledgerprep.schema import JOURNAL_COLUMNS, REQUIRED_FIELDS
 from ledgerprep.sources.csv_text import load_journal_records
 from ledgerprep.streaming.sinks import BATCH, ChangeLog, current_rows, log_exists, read_log
@@ -53,9 +52,9 @@ def _logged(agg: DataFrame, keys: list[str], out_dir: str, available_now: bool)
     return _start(agg.writeStream.outputMode("update").foreachBatch(log), out_dir, available_now)
 
 
-def _file_sink(df: DataFrame, out_dir: str, available_now: bool) -> StreamingQuery:
+def _appended(df: DataFrame, out_dir: str, available_now: bool) -> StreamingQuery:
     _, table = _paths(out_dir)
-    return _start(df.writeStream.outputMode("append").format("parquet").option("path", table), out_dir, available_now)
+    return _start(df.writeStream.outputMode("append").foreachBatch(ChangeLog(table)), out_dir, available_now)
 
 
 def arrival_day(received_at: Column) -> Column:
@@ -205,31 +204,20 @@ def daily_line_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_missing_critical_rows(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append each arriving line missing a critical field, once."""
-    return _file_sink(missing_critical_lines(lines), out_dir, available_now)
-
-
-def clean_line(lines: DataFrame) -> DataFrame:
-    """Per-line cleaning that needs no whole-table view: drop empty rows, parse dates, fill
-    a missing period from the effective month, coerce amounts, fill unknown sources and
-    preparers. (The whole-table currency rule cannot run on a stream.)"""
-    return (
-        lines.transform(rows.drop_empty_rows)
-        .transform(normalise_date_columns)
-        .transform(fill_period_from_effective)
-        .transform(missing.coerce_amount)
-        .transform(missing.fill_unknown)
-        .select(*JOURNAL_COLUMNS)
-    )
+    return _appended(missing_critical_lines(lines), out_dir, available_now)
 
 
 def start_extract_ingest(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Clean each arriving line and append it to the cleaned journal, exactly once."""
-    return _file_sink(clean_line(lines), out_dir, available_now)
+    """Clean each arriving line and append it to the cleaned journal, exactly once.
+
+    The whole-table currency rule cannot run on a stream and is left out.
+    """
+    return _appended(clean_lines(lines).select(*JOURNAL_COLUMNS), out_dir, available_now)
 
 
 def sink_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed rows of a file-sink job."""
-    return spark.read.parquet(_paths(out_dir)[1])
+    """The rows that a stateless job has appended so far."""
+    return read_log(spark, _paths(out_dir)[1]).drop(BATCH)
 
 
 # --- landed extracts -------------------------------------------------------------------
@@ -265,6 +253,9 @@ def start_catalog_requests(
     of its key, while requests before it keep their logged status; the latest logged status
     of each request is the one a full replay in seq order gives. A key touched in every
     micro-batch is replayed only from its new requests on, not from the beginning.
+
+    The catalog itself is kept current in a log of its own: the first micro-batch stores it
+    whole, later ones the records they touch (see :func:`catalog_state`).
     """
     request_log = os.path.join(out_dir, "requests")
     status_log = _paths(out_dir)[1]
@@ -294,8 +285,28 @@ def start_catalog_requests(
         unnamed = new.where(F.col("name").isNull())
         return keyed.replay_with_state(start_catalog, tail.unionByName(unnamed))
 
-    log = ChangeLog(status_log, replay_touched, keys=["seq"], snapshot_every=SNAPSHOT_EVERY)
-    return _start(requests.writeStream.foreachBatch(log), out_dir, available_now)
+    def records_after(batch: DataFrame, batch_id: int) -> DataFrame:
+        judged = read_log(batch.sparkSession, status_log).where((F.col(BATCH) == batch_id) & F.col("name").isNotNull())
+        last = judged.groupBy("name").agg(F.max_by(F.struct("present_after", "description_after"), "seq").alias("_last"))
+        touched = last.select(
+            "name", F.col("_last.description_after").alias("description"), F.col("_last.present_after").alias("present")
+        )
+        if batch_id > 0:
+            return touched
+        return touched.unionByName(catalog.join(last, "name", "left_anti").select("name", "description", F.lit(True).alias("present")))
+
+    statuses = ChangeLog(status_log, replay_touched, keys=["seq"], snapshot_every=SNAPSHOT_EVERY)
+    records = ChangeLog(_catalog_path(out_dir), records_after, keys=["name"], snapshot_every=SNAPSHOT_EVERY)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        statuses(batch, batch_id)
+        records(batch, batch_id)
+
+    return _start(requests.writeStream.foreachBatch(apply), out_dir, available_now)
+
+
+def _catalog_path(out_dir: str) -> str:
+    return os.path.join(out_dir, "catalog")
 
 
 def catalog_request_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -304,9 +315,9 @@ def catalog_request_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("seq", "action", "name", "status", "description_after")
 
 
-def catalog_state(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
-    """The catalog as the requests seen so far leave it."""
-    return keyed.catalog_after_replay(catalog, current_rows(spark, _paths(out_dir)[1], ["seq"]))
+def catalog_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The catalog as the requests seen so far leave it: ``name, description``."""
+    return current_rows(spark, _catalog_path(out_dir), ["name"]).where("present").select("name", "description")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

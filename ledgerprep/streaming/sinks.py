@@ -45,11 +45,11 @@ class ChangeLog:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch, batch_id) if self.transform else batch
-        _write_partition(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), self.path, BATCH)
+        _write_partition(rows, self.path, BATCH, batch_id)
         if self.keys and self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             spark = batch.sparkSession
             upto = current_rows(spark, self.path, self.keys, upto=batch_id, with_batch=True)
-            _write_partition(upto.withColumn(SNAPSHOT, F.lit(batch_id).cast("long")), snapshot_path(self.path), SNAPSHOT)
+            _write_partition(upto, snapshot_path(self.path), SNAPSHOT, batch_id)
 
 
 SNAPSHOT = "_upto_batch"
@@ -59,13 +59,14 @@ def snapshot_path(path: str) -> str:
     return path.rstrip("/") + "_snapshots"
 
 
-def _write_partition(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def _write_partition(df: DataFrame, path: str, column: str, batch_id: int) -> None:
+    """Write one partition folder whole; one without rows still records the columns."""
+    df.write.mode("overwrite").parquet(f"{path}/{column}={batch_id}")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A change log, every batch's rows with their batch id."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long"))
 
 
 def log_exists(spark: SparkSession, path: str) -> bool:

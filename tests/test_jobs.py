@@ -34,17 +34,18 @@ def test_cleaning_run_outputs(spark, odd_dir):
         "date",
         "string",
     )
-    for name in ("staged", "critical_fields", "null_profile", "imbalanced_journals", "row_counts", "records"):
+    for name in ("critical_fields", "null_profile", "imbalanced_journals", "row_counts", "records"):
         assert os.path.isdir(os.path.join(out, name)), name
     records = spark.read.text(os.path.join(out, "records"))
     assert records.count() == journal.count()
     first = json.loads(records.first().value)
     assert list(first) == list(JOURNAL_COLUMNS)
-    staged = spark.read.parquet(os.path.join(out, "staged")).select(*JOURNAL_COLUMNS)
+    kept = rows.drop_empty_rows(journal_lines(spark, odd_dir))
     imbalanced = spark.read.parquet(os.path.join(out, "imbalanced_journals"))
-    assert imbalanced.exceptAll(audit.imbalanced_journals(staged)).count() == 0
+    expected = audit.imbalanced_journals(kept)
+    assert imbalanced.exceptAll(expected).count() == 0 and expected.exceptAll(imbalanced).count() == 0
     written_profile = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "null_profile")).collect())
-    numeric_profile = sorted(tuple(r) for r in audit.null_profile(missing.fill_currency(staged)).collect())
+    numeric_profile = sorted(tuple(r) for r in audit.null_profile(missing.fill_currency(missing.clean_lines(kept))).collect())
     assert written_profile == numeric_profile
 
 

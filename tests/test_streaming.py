@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerprep.operators import audit, keyed
+from ledgerprep.operators.missing import clean_lines
 from ledgerprep.sources.tables import journal_lines, read_table
 from ledgerprep.streaming import jobs as stream
 from ledgerprep.streaming.sources import journal_arrivals, request_arrivals
@@ -70,7 +71,7 @@ def test_daily_counts_resume(spark, two_deliveries):
 
 def test_ingest_resume(spark, two_deliveries):
     lines, out = _run_in_two_steps(spark, stream.start_extract_ingest, two_deliveries)
-    assert _rows(stream.sink_table(spark, out)) == _rows(stream.clean_line(lines))
+    assert _rows(stream.sink_table(spark, out)) == _rows(clean_lines(lines))
 
 
 def test_imbalance_alerts_final_day_equals_totals(spark, two_deliveries):
@@ -97,8 +98,9 @@ def test_catalog_requests_in_seq_order_despite_late_arrival(spark, odd_dir):
     stream.run_until_caught_up(stream.start_catalog_requests(request_arrivals(spark, root, 1), cat, out))
     req.where(F.col("seq") < median).write.parquet(os.path.join(root, "b"))
     stream.run_until_caught_up(stream.start_catalog_requests(request_arrivals(spark, root, 1), cat, out))
-    expected = keyed.replay_requests(cat, req.drop("sent_at"))
-    assert _rows(stream.catalog_request_statuses(spark, out)) == _rows(expected)
+    expected = keyed.replay_with_state(cat, req.drop("sent_at"))
+    assert _rows(stream.catalog_request_statuses(spark, out)) == _rows(expected.drop("present_after"))
+    assert _rows(stream.catalog_state(spark, out)) == _rows(keyed.catalog_after_replay(cat, expected))
 
 
 def test_snapshots_do_not_change_results(spark, two_deliveries, monkeypatch):
@@ -169,3 +171,16 @@ def test_stream_tables_equal_reference_sql(spark, odd_dir):
         got = _rows(table(spark, out))
         want = Counter(tuple(r) for r in con.execute(reference_sql(sql)).fetchall())
         assert got == want, sql
+
+
+def test_streams_over_a_file_without_rows_give_empty_tables(spark, odd_dir):
+    root, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    journal_lines(spark, odd_dir).limit(0).write.parquet(os.path.join(root, "none"))
+    for start, table in (
+        (stream.start_journal_totals, stream.journal_totals_table),
+        (stream.start_imbalance_alerts, stream.imbalance_alerts_table),
+        (stream.start_extract_ingest, stream.sink_table),
+    ):
+        folder = os.path.join(out, start.__name__)
+        stream.run_until_caught_up(start(journal_arrivals(spark, root), folder))
+        assert table(spark, folder).count() == 0
