@@ -21,8 +21,6 @@ from ledgerprep.llm.elias_fano import EliasFano
 from ledgerprep.llm.storage import mappable_path, write_file
 from ledgerprep.llm.text_batches import LOWER, byte_slices, encoded, map_texts, mixed, span_hashes, word_spans
 
-# Word pairs seen less often are left to the single-word probability.
-LEAST_PAIR_COUNT = 2
 DISCOUNT = 0.5
 SMOOTHING = 0.1
 
@@ -161,8 +159,8 @@ def build(docs: DataFrame, folder: str, text: str = "text") -> NgramTrie:
     """Count words and word pairs over all of ``docs`` and write the trie to ``folder``.
 
     Words are counted first; pairs are then counted as word numbers, spread over tasks by
-    their own hash so that a word with very many successors does not meet in one task. Pairs
-    seen once are dropped after counting, and the rest are gathered by first word.
+    their own hash so that a frequent pair is one row when pairs are gathered by first word.
+    Every pair is kept, also one seen once: most of a text's rarer pairs are of that kind.
     """
     texts = docs.select(F.col(text).alias("text"))
 
@@ -215,10 +213,9 @@ def build(docs: DataFrame, folder: str, text: str = "text") -> NgramTrie:
         keys = keys[order]
         heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         sums = np.add.reduceat(counts[order].astype(np.int64), heads)
-        kept = sums >= LEAST_PAIR_COUNT
-        pairs = keys[heads][kept]
+        pairs = keys[heads]
         shard = np.searchsorted(starts, pairs // vocabulary, side="right") - 1
-        return pa.table({"shard": shard, "pair": pairs, "n": sums[kept]})
+        return pa.table({"shard": shard, "pair": pairs, "n": sums})
 
     listed = texts.mapInArrow(list_pairs, "part int, keys binary, counts binary")
     pairs = listed.groupBy("part").applyInArrow(add_up, "shard long, pair long, n long")
@@ -245,7 +242,7 @@ def build(docs: DataFrame, folder: str, text: str = "text") -> NgramTrie:
         write_file(f"{folder}/pairs-{number:05d}", [EliasFano.encode(pointers).tobytes(), EliasFano.encode(values).tobytes(), codes.tobytes()])
         return pa.table({"shard": [number], "n": [len(keys)]})
 
-    # Every file with words gets one row, so that it is written even if no pair was kept.
+    # Every file with words gets one row, so that it is written even if none of them begins a pair.
     files = docs.sparkSession.createDataFrame([(int(s), -1, 0) for s in np.flatnonzero(sizes)], "shard long, pair long, n long")
     materialise(pairs.unionByName(files).groupBy("shard").applyInArrow(write_pairs, "shard long, n long"))
     return trie

@@ -72,9 +72,8 @@ def test_language_model_scores(spark):
     split = [[*(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")), None] for t in texts]
     seen = collections.Counter(w for t in split[:250] for w in t)
     pairs = collections.Counter(p for t in split[:250] for p in zip(t, t[1:], strict=False))
-    kept = {p: n for p, n in pairs.items() if n >= 2}
     spare = collections.defaultdict(lambda: 1.0)
-    for (a, _), n in kept.items():
+    for (a, _), n in pairs.items():
         spare[a] -= (n - 0.5) / seen[a]
     base = lambda w: (seen[w] + 0.1) / (trie.tokens + 0.1 * (len(seen) + 1))
     assert trie.tokens == sum(seen.values()) and trie.vocabulary == len(seen)
@@ -84,12 +83,19 @@ def test_language_model_scores(spark):
         assert row.base_score == pytest.approx(sum(math.log10(base(w)) for w in tokens))
         exact = math.log10(base(tokens[0]))
         for a, b in zip(tokens, tokens[1:], strict=False):
-            p = spare[a] * base(b) + (kept[a, b] - 0.5) / seen[a] if (a, b) in kept else spare[a] * base(b)
+            p = spare[a] * base(b) + (pairs[a, b] - 0.5) / seen[a] if (a, b) in pairs else spare[a] * base(b)
             exact += math.log10(p)
         assert abs(row.score - exact) <= len(tokens) / 48 + 1e-6  # half a quantisation step a token
     assert sum(got[i].score for i in range(250, 300)) > sum(got[i].base_score for i in range(250, 300)) + 500
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    docs = spark.createDataFrame([(1, "red fox blue hen"), (2, "red blue"), (3, "red fox")], "doc_id long, text string")
+    trie = ngram_trie.build(docs.where("doc_id = 1"), new_run_dir(spark, "test_model"))
+    got = {r.doc_id: r.score - r.base_score for r in ngram_trie.score_texts(docs, trie, ["doc_id"]).collect()}
+    assert got[1] > 1 and got[3] > got[2] + 0.3
+
+
 def test_language_model_of_nothing(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     trie = ngram_trie.build(docs.limit(0), new_run_dir(spark, "test_model"))
