@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also when their numbers or names were changed.
 
-Texts become templates: numbers, units after a number, and names turn into typed
-placeholders. Windows of five template words are joined by hash against the benchmark's. The
-values behind the placeholders must then map one to one between question and document.
+Copies are found by windows of five lower-cased words, joined by hash against the benchmark's.
+For changed questions, texts become templates: numbers, units after a number, and names turn
+into typed placeholders. Windows of five template words are joined likewise, and the values
+behind the placeholders must then map one to one between question and document.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from ledgerprep.llm.text_batches import LOWER, byte_slices, encoded, mixed, span
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
 
-# A window needs this many plain words: placeholders alone would match any table of numbers.
+# A template window needs this many plain words: placeholders alone would match any table of numbers.
 PLAIN_WORDS = 3
 
 UNITS = (
@@ -37,6 +39,8 @@ _SCREEN_SLOTS = 1 << 26
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[c for c in range(256) if c >= 0x80 or chr(c).isalnum()]] = True
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:;\n\"|"])
+# Keeps the hashes of copied windows apart from those of templates without placeholders.
+_COPY = np.uint64(0xC0FFEE5EED123457)
 _NUMBER, _UNIT, _NAME = np.array([11, 22, 33], np.uint64)
 
 
@@ -45,6 +49,26 @@ def _hash_words(words: list[str]) -> np.ndarray:
     return span_hashes(data, bounds[:-1], bounds[1:])
 
 
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each run of letters and digits, and each text's first run (one more at the end)."""
+    inside = np.concatenate([[False], _IN_WORD[data], [False]])
+    cuts = bounds[(bounds > 0) & (bounds < len(data))]
+    first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    first[cuts], last[cuts - 1] = inside[cuts + 1], inside[cuts]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
+
+
+def copy_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of lower-cased words: text index, first word's position and hash."""
+    data, bounds = encoded(pc.utf8_lower(texts))
+    starts, ends, firsts = _words(data, bounds)
+    hashes = window_hashes(span_hashes(data, starts, ends), WINDOW_WORDS) ^ _COPY
+    owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    at = np.flatnonzero(owner[: len(hashes)] == owner[WINDOW_WORDS - 1 :])
+    return owner[at], at - firsts[owner[at]], hashes[at]
+
+
 def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Template windows of texts: text index, first word's position, hash, and placeholder values.
 
@@ -52,12 +76,7 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     within a sentence. Values are hashes of the lower-cased words behind the placeholders.
     """
     data, bounds = encoded(texts)
-    inside = np.concatenate([[False], _IN_WORD[data], [False]])
-    cuts = bounds[(bounds > 0) & (bounds < len(data))]
-    first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-    first[cuts], last[cuts - 1] = inside[cuts + 1], inside[cuts]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    firsts = np.searchsorted(starts, bounds)
+    starts, ends, firsts = _words(data, bounds)
     n = len(starts)
     if n < WINDOW_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), pa.array([], pa.list_(pa.int64()))
@@ -90,17 +109,21 @@ def _slot_lists(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa
 
 
 def _windows(texts: DataFrame, key: str, text: str, screen: np.ndarray | None = None) -> DataFrame:
+    """Windows of both kinds; those of plain words have null slots."""
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in byte_slices(batches, "text"):
-            owner, position, hashes, slots = template_windows(piece.column("text"))
-            if screen is not None:
-                slot = hashes >> np.uint64(38)
-                hit = np.flatnonzero((screen[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-                owner, position, hashes, slots = owner[hit], position[hit], hashes[hit], slots.take(pa.array(hit))
-            ids = piece.column("id").take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(position), pa.array(hashes.view(np.int64)), slots], names=["id", "position", "window", "slots"]
-            )
+            for windows in (copy_windows, template_windows):
+                owner, position, hashes, *slots = windows(piece.column("text"))
+                slots = slots[0] if slots else pa.nulls(len(hashes), pa.list_(pa.int64()))
+                if screen is not None:
+                    slot = hashes >> np.uint64(38)
+                    hit = np.flatnonzero((screen[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
+                    owner, position, hashes, slots = owner[hit], position[hit], hashes[hit], slots.take(pa.array(hit))
+                ids = piece.column("id").take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(position), pa.array(hashes.view(np.int64)), slots], names=["id", "position", "window", "slots"]
+                )
 
     kind = texts.schema[key].dataType.simpleString()
     return texts.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
@@ -112,10 +135,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     """Benchmark items found in documents: doc_id, item_id, similarity, changed.
 
     Similarity is the share of the item's windows found in the document, at least 0.8.
-    ``changed`` is false for a copy, and true where only the template matches and every
-    placeholder value is replaced by the same other value throughout. Items with fewer than
-    five words have no window and are never found; null texts are empty. Rows without a
-    doc_id or item_id are left out, as they could not be named in the result.
+    ``changed`` is false for a copy, in whatever case, and true where only the template
+    matches and every placeholder value is replaced by the same other value throughout. Items
+    with fewer than five words have no window and are never found. Items so dense in numbers
+    and names that no five words hold three plain ones are found as copies only. Null texts
+    are empty. Rows without a doc_id or item_id are left out, as they could not be named in
+    the result.
     """
     from ledgerprep.config import materialise
 
@@ -126,7 +151,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     np.bitwise_or.at(screen, taken >> 3, np.uint8(1) << (taken & 7).astype(np.uint8))
 
     found = _windows(docs.where("doc_id is not null"), "doc_id", text, screen)
-    sizes = items.groupBy("id").agg(F.countDistinct("position").alias("size")).withColumnRenamed("id", "item_id")
+    plain = F.col("slots").isNull().alias("plain")
+    sizes = items.groupBy(F.col("id").alias("item_id"), plain).agg(F.countDistinct("position").alias("size"))
     item = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"))
     hits = materialise(
         found.join(item, "window").select(
@@ -138,20 +164,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
             "item_slots",
         )
     )
-    copies = hits.where("slots = item_slots").groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("found"))
+    copies = hits.where("slots <=> item_slots").groupBy("doc_id", "item_id", plain).agg(F.countDistinct("item_position").alias("found"))
     # One alignment meets each item window at most once, so its values stay few.
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     variants = (
-        hits.groupBy("doc_id", "item_id", "shift")
+        hits.where("slots is not null")
+        .groupBy("doc_id", "item_id", "shift")
         .agg(F.countDistinct("item_position").alias("found"), pairs.alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
         .where(F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
-        .select("doc_id", "item_id", "found", F.lit(True).alias("changed"))
+        .select("doc_id", "item_id", F.lit(False).alias("plain"), "found", F.lit(True).alias("changed"))
     )
     return (
         copies.withColumn("changed", F.lit(False))
         .unionByName(variants)
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "plain"])
         .where(F.col("found") >= SIMILARITY * F.col("size"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.col("found") / F.col("size")).alias("similarity"), F.min("changed").alias("changed"))

@@ -142,10 +142,22 @@ def test_benchmark_copies_and_changed_questions(spark, plain_words):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(None, QUESTION, "x")], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(70, QUESTION), (71, "Too short"), (72, None), (None, "a b c d e f g"), (73, "1 2 3 4 5 6 7 8")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
-    assert got.pop((5, 70), False) is False  # lower case has no names, so it may or may not reach the threshold
-    assert got == {(1, 70): False, (2, 70): True, (9, 70): False}
+    assert got == {(1, 70): False, (2, 70): True, (5, 70): False, (6, 73): False, (9, 70): False}
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert {3, 4, 6, 7, 8, None} <= {r.doc_id for r in kept.collect()} <= {3, 4, 5, 6, 7, 8, None}
+    assert {r.doc_id for r in kept.collect()} == {3, 4, 7, 8, None}
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_benchmark_items(docs.limit(0), benchmark).count() == 0
+
+
+def found_items(spark, texts: list[str], items: list[str]) -> dict[tuple[int, int], tuple[float, bool]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontamination.find_benchmark_items(docs, benchmark).collect()
+    return {(r.doc_id, r.item_id): (r.similarity, r.changed) for r in rows}
+
+
+def test_copies_are_found_in_any_case_and_however_many_numbers(spark):
+    items = [QUESTION, "Compute 12 + 7 * 3 - 4 / 2 + 15.", "Name the élan of Été Łódź", "Which river flows through Vienna?"]
+    texts = [text for item in items for text in (f"so {item} yes", f"SO {item.upper()} YES", f"so {item.lower()} yes")]
+    assert found_items(spark, texts, items) == {(i, i // 3): (1.0, False) for i in range(12)}
