@@ -9,6 +9,7 @@ behind the placeholders must then map one to one between question and document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,19 @@ UNITS = (
     "dollar dollars cent cents euro euros usd eur gbp"
 ).split()
 
+# Words that are no names where they are capitalised. Any other word may be one, also at the
+# start of a sentence; there it does no harm, as both texts then have the same placeholder.
+PLAIN_WHEN_CAPITAL = (
+    "a an the this that these those some any all each every both no not one two three four five six seven eight nine ten "
+    "i he she it we you they his her its our your their my me him them us "
+    "who what which when where why how whose whom if then than as so because since while after before until once "
+    "and or but nor yet for of in on at by to from with without into over under between during about against "
+    "is are was were be been am do does did has have had should would could must "
+    "there here now today also only first next last another other "
+    "find compute calculate determine evaluate solve simplify suppose assume consider let given write show prove explain "
+    "describe choose select complete answer name list give round express estimate use"
+).split()
+
 # Slots of the bitmap that screens document windows before the join: 8 MB at any benchmark size.
 _SCREEN_SLOTS = 1 << 26
 
@@ -69,11 +83,13 @@ def copy_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[at], at - firsts[owner[at]], hashes[at]
 
 
-def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+def template_windows(texts: pa.Array, least_plain: int = PLAIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Template windows of texts: text index, first word's position, hash, and placeholder values.
 
     Words are runs of letters and digits. A number starts with a digit. A name is capitalised
-    within a sentence. Values are hashes of the lower-cased words behind the placeholders.
+    and not in PLAIN_WHEN_CAPITAL. Windows need ``least_plain`` words that are no placeholders;
+    a name that opens a sentence counts as one, since it may be any word. Values are hashes of
+    the lower-cased words behind the placeholders.
     """
     data, bounds = encoded(texts)
     starts, ends, firsts = _words(data, bounds)
@@ -90,14 +106,17 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     capital = (opening >= ord("A")) & (opening <= ord("Z"))
     following = data[np.minimum(starts + 1, len(data) - 1)]
     capital |= (opening == 0xC3) & (following >= 0x80) & (following <= 0x9E)
-    name = capital & ~fresh & ~unit
+    name = capital & ~unit
+    name[name] = ~np.isin(values[name], _hash_words(PLAIN_WHEN_CAPITAL))
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
     held = number | unit | name
     hashes = window_hashes(template, WINDOW_WORDS)
     owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
     heldup = np.concatenate([[0], np.cumsum(held)])
     slots = heldup[WINDOW_WORDS:] - heldup[:-WINDOW_WORDS]
-    at = np.flatnonzero((owner[: len(hashes)] == owner[WINDOW_WORDS - 1 :]) & (slots <= WINDOW_WORDS - PLAIN_WORDS))
+    plain = np.concatenate([[0], np.cumsum(~held | (name & fresh))])
+    enough = plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= least_plain
+    at = np.flatnonzero((owner[: len(hashes)] == owner[WINDOW_WORDS - 1 :]) & enough)
     position = at - firsts[owner[at]]
     return owner[at], position, hashes[at], _slot_lists(values[held].view(np.int64), heldup[at], slots[at])
 
@@ -109,11 +128,16 @@ def _slot_lists(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa
 
 
 def _windows(texts: DataFrame, key: str, text: str, screen: np.ndarray | None = None) -> DataFrame:
-    """Windows of both kinds; those of plain words have null slots."""
+    """Windows of both kinds; those of plain words have null slots.
+
+    With a ``screen`` of the benchmark's windows, only those that may be among them are
+    returned, so their plain words need not be counted again.
+    """
+    templates = partial(template_windows, least_plain=PLAIN_WORDS if screen is None else 0)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in byte_slices(batches, "text"):
-            for windows in (copy_windows, template_windows):
+            for windows in (copy_windows, templates):
                 owner, position, hashes, *slots = windows(piece.column("text"))
                 slots = slots[0] if slots else pa.nulls(len(hashes), pa.list_(pa.int64()))
                 if screen is not None:

@@ -161,3 +161,12 @@ def test_copies_are_found_in_any_case_and_however_many_numbers(spark):
     items = [QUESTION, "Compute 12 + 7 * 3 - 4 / 2 + 15.", "Name the élan of Été Łódź", "Which river flows through Vienna?"]
     texts = [text for item in items for text in (f"so {item} yes", f"SO {item.upper()} YES", f"so {item.lower()} yes")]
     assert found_items(spark, texts, items) == {(i, i // 3): (1.0, False) for i in range(12)}
+
+
+APPLES = "Tom has 5 apples in his basket. Tom gives 2 apples to his sister. Tom then buys 7 apples at the market. How many apples does Tom have now?"
+
+
+def test_names_that_open_sentences_may_change(spark):
+    heat = "Water boils at 100 degrees here."
+    texts = [APPLES.replace("Tom", "Ben"), APPLES.replace("Tom gives", "Ben gives").replace("Tom then", "Sam then"), heat.replace("100", "90")]
+    assert found_items(spark, texts, [APPLES, heat]) == {(0, 0): (1.0, True), (2, 1): (1.0, True)}
