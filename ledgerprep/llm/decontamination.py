@@ -53,6 +53,7 @@ _SCREEN_SLOTS = 1 << 26
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[c for c in range(256) if c >= 0x80 or chr(c).isalnum()]] = True
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:;\n\"|"])
+_PARTS_NAMES = ~_IN_WORD & ~np.isin(np.arange(256), [ord(c) for c in " -'"])
 # Keeps the hashes of copied windows apart from those of templates without placeholders.
 _COPY = np.uint64(0xC0FFEE5EED123457)
 _NUMBER, _UNIT, _NAME = np.array([11, 22, 33], np.uint64)
@@ -86,8 +87,9 @@ def copy_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def template_windows(texts: pa.Array, least_plain: int = PLAIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Template windows of texts: text index, first word's position, hash, and placeholder values.
 
-    Words are runs of letters and digits. A number starts with a digit. A name is capitalised
-    and not in PLAIN_WHEN_CAPITAL. Windows need ``least_plain`` words that are no placeholders;
+    Words are runs of letters and digits. A number starts with a digit and may hold points and
+    commas between digits. A name is a run of capitalised words that are not in
+    PLAIN_WHEN_CAPITAL. Each takes one place, so that longer values shift nothing. Windows need ``least_plain`` words that are no placeholders;
     a name that opens a sentence counts as one, since it may be any word. Values are hashes of
     the lower-cased words behind the placeholders.
     """
@@ -108,12 +110,19 @@ def template_windows(texts: pa.Array, least_plain: int = PLAIN_WORDS) -> tuple[n
     capital |= (opening == 0xC3) & (following >= 0x80) & (following <= 0x9E)
     name = capital & ~unit
     name[name] = ~np.isin(values[name], _hash_words(PLAIN_WHEN_CAPITAL))
+    heads = np.flatnonzero(~_continued(data, starts, ends, firsts, number, name))
+    if len(heads) < n:
+        starts, ends = starts[heads], ends[np.append(heads[1:], n) - 1]
+        longer = np.diff(np.append(heads, n)) > 1
+        number, unit, name, fresh, values = (a[heads] for a in (number, unit, name, fresh, values))
+        values[longer] = span_hashes(LOWER[data], starts[longer], ends[longer])
+        firsts = np.searchsorted(starts, bounds)
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
     held = number | unit | name
     hashes = window_hashes(template, WINDOW_WORDS)
     owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
     heldup = np.concatenate([[0], np.cumsum(held)])
-    slots = heldup[WINDOW_WORDS:] - heldup[:-WINDOW_WORDS]
+    slots = heldup[WINDOW_WORDS:] - heldup[:-WINDOW_WORDS]  # none if values of several words left too few places
     plain = np.concatenate([[0], np.cumsum(~held | (name & fresh))])
     enough = plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= least_plain
     at = np.flatnonzero((owner[: len(hashes)] == owner[WINDOW_WORDS - 1 :]) & enough)
@@ -121,6 +130,19 @@ def template_windows(texts: pa.Array, least_plain: int = PLAIN_WORDS) -> tuple[n
     return owner[at], position, hashes[at], _slot_lists(values[held].view(np.int64), heldup[at], slots[at])
 
 
+def _continued(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, number: np.ndarray, name: np.ndarray
+) -> np.ndarray:
+    """Which words belong to the same number or name as the word before."""
+    gap, digit = ends[:-1], lambda at: (data[at] >= ord("0")) & (data[at] <= ord("9"))
+    point = (starts[1:] == gap + 1) & ((data[gap] == ord(".")) | (data[gap] == ord(","))) & digit(gap - 1)
+    parts = np.concatenate([[0], np.cumsum(_PARTS_NAMES[data], dtype=np.int64)])
+    close = parts[starts[1:]] == parts[gap]
+    joined = np.concatenate([[False], (number[1:] & number[:-1] & point) | (name[1:] & name[:-1] & close)])
+    joined[firsts[:-1][firsts[:-1] < len(starts)]] = False
+    return joined
+
+
 def _slot_lists(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum(sizes)])
     picked = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)

@@ -170,3 +170,9 @@ def test_names_that_open_sentences_may_change(spark):
     heat = "Water boils at 100 degrees here."
     texts = [APPLES.replace("Tom", "Ben"), APPLES.replace("Tom gives", "Ben gives").replace("Tom then", "Sam then"), heat.replace("100", "90")]
     assert found_items(spark, texts, [APPLES, heat]) == {(0, 0): (1.0, True), (2, 1): (1.0, True)}
+
+
+def test_values_of_several_words_take_one_place(spark):
+    item = "A shop sold 500 pens to Oslo and kept the others in a box."
+    texts = [item.replace("500", "1,200"), item.replace("500", "2.50"), item.replace("Oslo", "New York City"), "Paid Oslo", "1,2,3,4,5,6"]
+    assert found_items(spark, texts, [item]) == {(i, 0): (1.0, True) for i in range(3)}
