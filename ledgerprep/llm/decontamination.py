@@ -2,8 +2,9 @@
 
 Copies are found by windows of five lower-cased words, joined by hash against the benchmark's.
 For changed questions, texts become templates: numbers, units after a number, and names turn
-into typed placeholders. Windows of five template words are joined likewise, and the values
-behind the placeholders must then map one to one between question and document.
+into typed placeholders. Windows of five template words are joined likewise, and each
+value behind a placeholder must then have become one value in the document. Different numbers
+may become the same one, different names may not.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def template_windows(texts: pa.Array, least_plain: int = PLAIN_WORDS) -> tuple[n
     commas between digits. A name is a run of capitalised words that are not in
     PLAIN_WHEN_CAPITAL. Each takes one place, so that longer values shift nothing. Windows need ``least_plain`` words that are no placeholders;
     a name that opens a sentence counts as one, since it may be any word. Values are hashes of
-    the lower-cased words behind the placeholders.
+    the lower-cased words behind the placeholders, odd for names and even for others.
     """
     data, bounds = encoded(texts)
     starts, ends, firsts = _words(data, bounds)
@@ -119,6 +120,7 @@ def template_windows(texts: pa.Array, least_plain: int = PLAIN_WORDS) -> tuple[n
         firsts = np.searchsorted(starts, bounds)
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
     held = number | unit | name
+    values = (values & ~np.uint64(1)) | name.astype(np.uint64)
     hashes = window_hashes(template, WINDOW_WORDS)
     owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
     heldup = np.concatenate([[0], np.cumsum(held)])
@@ -218,7 +220,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
         .groupBy("doc_id", "item_id", "shift")
         .agg(F.countDistinct("item_position").alias("found"), pairs.alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-        .where(F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
+        .withColumn("names", F.filter("pairs", lambda pair: pair["slots"].bitwiseAND(1) == 1))
+        .where(F.size("names") == F.size(F.array_distinct("names.slots")))
         .select("doc_id", "item_id", F.lit(False).alias("plain"), "found", F.lit(True).alias("changed"))
     )
     return (

@@ -176,3 +176,10 @@ def test_values_of_several_words_take_one_place(spark):
     item = "A shop sold 500 pens to Oslo and kept the others in a box."
     texts = [item.replace("500", "1,200"), item.replace("500", "2.50"), item.replace("Oslo", "New York City"), "Paid Oslo", "1,2,3,4,5,6"]
     assert found_items(spark, texts, [item]) == {(i, 0): (1.0, True) for i in range(3)}
+
+
+def test_different_numbers_may_become_equal_but_names_may_not(spark):
+    item = APPLES.replace("his sister", "his sister Ann")
+    equal = item.replace("5", "4").replace("2", "4")
+    texts = [equal, equal.replace("Ann", "Tom"), item.replace("5", "4").replace("Tom", "Ben").replace("Ann", "Eve")]
+    assert found_items(spark, texts, [item]) == {(0, 0): (1.0, True), (2, 0): (1.0, True)}
