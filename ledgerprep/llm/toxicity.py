@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.config import materialise
 from ledgerprep.llm.labelled import labelled_sample
 from ledgerprep.llm.text_batches import map_texts
 
@@ -159,9 +160,14 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 0.
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents (``labels``: doc_id, toxic)."""
+    """Train on a bounded sample of the labelled documents (``labels``: doc_id, toxic).
+
+    Labels of long, null and missing texts are left out before the sample is taken, so that
+    it is full whenever enough usable ones exist.
+    """
     short = docs.where(f"char_length(text) <= {SAMPLE_TEXT_CHARS}").select("doc_id", "text")
-    sample = labelled_sample(short, labels, "toxic", SAMPLE_PER_CLASS).select("text", "label").toArrow()
+    usable = materialise(labels.join(short.select("doc_id"), "doc_id", "left_semi"))
+    sample = labelled_sample(short, usable, "toxic", SAMPLE_PER_CLASS).select("text", "label").toArrow()
     return train(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
 
 

@@ -60,6 +60,15 @@ def test_toxicity_on_tables(spark, judged_texts):
     assert toxicity.score(docs.limit(0), model, ["doc_id"]).count() == 0
 
 
+def test_toxicity_sample_skips_labels_without_usable_text(spark, judged_texts):
+    texts, toxic = judged_texts
+    docs = spark.createDataFrame(list(enumerate(texts[:300])), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic[:300])], "doc_id long, toxic int")
+    absent = spark.range(1000, 200_000).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
+    model = toxicity.fit(docs, labels.unionByName(absent))
+    assert abs(toxicity.keep_clean(docs, model).count() - 200) < 12
+
+
 def counted(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = WORD.findall(text)
