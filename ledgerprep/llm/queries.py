@@ -11,6 +11,9 @@ from ledgerprep.config import new_run_dir
 from ledgerprep.llm import (
     decision_list,
     decontamination,
+    filter_audit,
+    lexical_search,
+    line_dedup,
     mixing,
     ngram_trie,
     resampling,
@@ -117,3 +120,19 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     files = token_blocks.write_token_files(ordered, new_run_dir(spark, "token_files"), tokenizer_file())
     return token_blocks.token_file_digest(files)
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by the terms they share."""
+    return lexical_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when lines that several documents hold stay in the first only."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))

@@ -66,10 +66,15 @@ def encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each text the index of its first word (one more at the end)."""
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the index of its first word (one more at the end).
+
+    ``breaks`` tells for each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     cuts = bounds[(bounds > 0) & (bounds < len(data))]  # a text's first byte begins a word, the byte before ends one
