@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 
 from ledgerprep.llm.text_batches import encoded
 
-# Encoded pieces remembered by a worker between batches.
-CACHED_PIECES = 1_000_000
+# Memory for encoded pieces that a worker remembers between batches. Texts without spaces are
+# pieces of any length, so it is bytes that count.
+CACHED_BYTES = 50_000_000
 
 # Text bytes encoded together; larger batches repeat fewer words.
 BATCH_BYTES = 8_000_000
@@ -74,9 +75,13 @@ class PieceTable:
         self.ids = np.zeros(0, np.uint32)
         self.begins = np.zeros(0, np.int64)
 
+    @property
+    def nbytes(self) -> int:
+        return self._pieces.nbytes + self.lengths.nbytes + self.ids.nbytes + self.begins.nbytes
+
     def rows(self, distinct: pa.Array) -> np.ndarray:
         """The table row of each piece, encoding those not seen before."""
-        if len(self._pieces) > CACHED_PIECES:
+        if self.nbytes > CACHED_BYTES:
             self._clear()
         known = pc.index_in(distinct, value_set=self._pieces)
         rows = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).astype(np.int64)

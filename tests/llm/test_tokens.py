@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerprep.config import new_run_dir
+from ledgerprep.llm import tokenizing
 from ledgerprep.llm.token_blocks import decode_blocks, encode_blocks, token_file_digest, write_token_files
 from ledgerprep.llm.token_counts import count_tokens
 from ledgerprep.llm.tokenizing import token_ids, token_lengths
@@ -41,6 +42,16 @@ def test_ids_equal_whole_text_encoding(odd_texts, name):
     assert token_lengths(pa.array(odd_texts), path).tolist() == [len(e) for e in expected]
 
 
+def test_texts_without_spaces_do_not_fill_the_memory(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_BYTES", 100_000)
+    table = tokenizing._table(tokenizer_path)
+    library = Tokenizer.from_file(tokenizer_path)
+    for i in range(30):
+        texts = [f"{i}x{j}" * 300 for j in range(20)]
+        assert token_lengths(pa.array(texts), tokenizer_path).tolist() == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+        assert table.nbytes < 400_000
+
+
 def test_counts(spark, odd_texts, tokenizer_path):
     rows = [(i, t, "x") for i, t in enumerate(odd_texts[:200])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string").drop("n_tokens")
