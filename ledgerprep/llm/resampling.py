@@ -98,6 +98,7 @@ def resample(docs: DataFrame, labels: DataFrame, share: float, text: str = "text
     log_weight and sampling_key of the documents drawn. A text without words has weight one.
     Repeated rows get the same key.
     """
+    docs = docs.select("doc_id", text)
     good = labelled_sample(docs, labels, "quality", TARGET_DOCUMENTS).where("label = 1")
     target, raw = feature_counts(good, text), feature_counts(docs, text)
     noise = -F.log(-F.log((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) * F.lit(2.0**-53)))

@@ -109,6 +109,20 @@ def test_rules_are_learned_and_applied(spark, plain_words):
     assert decision_list.judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_labels_without_documents_change_nothing(spark, plain_words):
+    pick = random.Random(9)
+    loud = [w.upper() for w in plain_words]
+    rows = [(i, " ".join(pick.choice(loud if i % 4 == 0 else plain_words) for _ in range(80)), "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(300)], "doc_id long, quality int")
+    absent = labels.unionByName(spark.range(1000, 200_000).selectExpr("id doc_id", "cast(id % 2 as int) quality"))
+    for given in (labels, absent):
+        judged = decision_list.judge_quality(docs, given).where("kept").select("doc_id").collect()
+        assert {r.doc_id for r in judged} == {i for i in range(400) if i % 4}
+        drawn = resampling.resample(docs, given, 0.75).select("doc_id").collect()
+        assert sum(r.doc_id % 4 == 0 for r in drawn) <= 5
+
+
 def test_top_keys_equal_a_full_sort(spark):
     rows = spark.range(30_000).selectExpr("id doc_id", "cast(pmod(hash(id), 5000) as double) key")
     values = sorted((-r.key, r.doc_id) for r in rows.collect())
