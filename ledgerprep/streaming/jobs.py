@@ -35,7 +35,8 @@ def _paths(out_dir: str) -> tuple[str, str]:
     return os.path.join(out_dir, "checkpoint"), os.path.join(out_dir, "table")
 
 
-def _start(stream_writer, out_dir: str, available_now: bool) -> StreamingQuery:
+def start_job(stream_writer, out_dir: str, available_now: bool) -> StreamingQuery:
+    """Start a stream with its checkpoint in ``out_dir``, until caught up or for good."""
     checkpoint, _ = _paths(out_dir)
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -49,12 +50,12 @@ SNAPSHOT_EVERY = 20
 def _logged(agg: DataFrame, keys: list[str], out_dir: str, available_now: bool) -> StreamingQuery:
     _, table = _paths(out_dir)
     log = ChangeLog(table, keys=keys, snapshot_every=SNAPSHOT_EVERY)
-    return _start(agg.writeStream.outputMode("update").foreachBatch(log), out_dir, available_now)
+    return start_job(agg.writeStream.outputMode("update").foreachBatch(log), out_dir, available_now)
 
 
 def _appended(df: DataFrame, out_dir: str, available_now: bool) -> StreamingQuery:
     _, table = _paths(out_dir)
-    return _start(df.writeStream.outputMode("append").foreachBatch(ChangeLog(table)), out_dir, available_now)
+    return start_job(df.writeStream.outputMode("append").foreachBatch(ChangeLog(table)), out_dir, available_now)
 
 
 def arrival_day(received_at: Column) -> Column:
@@ -93,9 +94,9 @@ def start_imbalance_alerts(lines: DataFrame, out_dir: str, available_now: bool =
     """Keep per arrival day and journal the sum of the lines received that day, and emit
     each day's alerts once the day is complete.
 
-    Lines arrive in arrival order, so a day is complete once lines of a later day have
-    arrived. After logging a micro-batch, the alerts of every day that became complete in
-    it are appended to ``alerts`` under the batch's partition (a re-run overwrites its own
+    A day is complete once lines of a later day have arrived. After logging a micro-batch,
+    the alerts of every complete day that none were emitted for are appended to ``alerts``
+    under the batch's partition, so files may land in any order (a re-run overwrites its own
     partition, so no alert is emitted twice). The last day stays open until a later day
     arrives; :func:`imbalance_alerts_table` always covers every day.
     """
@@ -105,22 +106,20 @@ def start_imbalance_alerts(lines: DataFrame, out_dir: str, available_now: bool =
     )
     _, table = _paths(out_dir)
     daily_log = ChangeLog(table, keys=["day", "je_number"], snapshot_every=SNAPSHOT_EVERY)
-    alerts_log = ChangeLog(os.path.join(out_dir, "alerts"))
+    alerts_log, days_log = ChangeLog(os.path.join(out_dir, "alerts")), ChangeLog(os.path.join(out_dir, "reported_days"))
 
     def log_and_alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = (
-            current_rows(spark, table, ["day", "je_number"], upto=batch_id - 1).select(F.max("day")).scalar()
-            if batch_id > 0 and log_exists(spark, table)
-            else F.lit(None).cast("date")
-        )
         daily_log(batch, batch_id)
         daily = current_rows(spark, table, ["day", "je_number"], upto=batch_id)
-        newest = daily.select(F.max("day")).scalar()
-        completed = (F.col("day") < newest) & (before.isNull() | (F.col("day") >= before))
-        alerts_log(_alerts(daily).where(completed), batch_id)
+        due = daily.select("day").distinct().where(F.col("day") < daily.select(F.max("day")).scalar())
+        if batch_id > 0 and log_exists(spark, days_log.path):
+            due = due.join(read_log(spark, days_log.path).where(F.col(BATCH) < batch_id), "day", "left_anti")
+        days_log(due, batch_id)
+        reported = read_log(spark, days_log.path).where(F.col(BATCH) == batch_id).select("day")
+        alerts_log(_alerts(daily).join(reported, "day", "left_semi"), batch_id)
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(log_and_alert), out_dir, available_now)
+    return start_job(agg.writeStream.outputMode("update").foreachBatch(log_and_alert), out_dir, available_now)
 
 
 def _alerts(daily: DataFrame) -> DataFrame:
@@ -230,7 +229,7 @@ def start_landed_extract_load(text_lines: DataFrame, out_dir: str, available_now
     whole in one batch; the batch's rows are written under its batch partition.
     """
     log = ChangeLog(_paths(out_dir)[1], lambda batch, _: load_journal_records(batch))
-    return _start(text_lines.writeStream.foreachBatch(log), out_dir, available_now)
+    return start_job(text_lines.writeStream.foreachBatch(log), out_dir, available_now)
 
 
 def landed_extract_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -302,7 +301,7 @@ def start_catalog_requests(
         statuses(batch, batch_id)
         records(batch, batch_id)
 
-    return _start(requests.writeStream.foreachBatch(apply), out_dir, available_now)
+    return start_job(requests.writeStream.foreachBatch(apply), out_dir, available_now)
 
 
 def _catalog_path(out_dir: str) -> str:

@@ -31,6 +31,14 @@ TEXT_LINE_SCHEMA = T.StructType(
     ]
 )
 
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("extract_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 
 def landing_stream(
     spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -65,3 +73,8 @@ def request_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigge
 def landed_text_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed CSV extracts as numbered text lines, one file per extract."""
     return landing_stream(spark, landing_dir, TEXT_LINE_SCHEMA, max_files_per_trigger)
+
+
+def delivery_arrivals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered extracts with their file names, as they are recorded."""
+    return landing_stream(spark, landing_dir, DELIVERY_SCHEMA, max_files_per_trigger)

@@ -151,6 +151,21 @@ def test_alerts_are_emitted_once_per_completed_day(spark, odd_dir):
     assert _rows(emitted) == _rows(table.where(F.col("day") < last_day))
 
 
+def test_every_completed_day_is_reported_whatever_lands_first(spark, odd_dir):
+    lines = journal_lines(spark, odd_dir)
+    days = sorted({r.d for r in lines.select(F.to_date("received_at").alias("d")).distinct().collect()})
+    root, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    half = len(days) // 2
+    for i, part in enumerate([days[half:], days[:half]]):
+        lines.where(F.to_date("received_at").isin(part)).coalesce(1).write.parquet(os.path.join(root, str(i)))
+        stream.run_until_caught_up(stream.start_imbalance_alerts(journal_arrivals(spark, root, 1), out))
+    table, emitted = stream.imbalance_alerts_table(spark, out), stream.emitted_alerts(spark, out)
+    assert _rows(emitted.select("day", "je_number").where(F.col("day") < days[half])) == _rows(
+        table.select("day", "je_number").where(F.col("day") < days[half])
+    )
+    assert {r.day for r in emitted.collect()} == {r.day for r in table.collect()} - {days[-1]}
+
+
 def test_stream_tables_equal_reference_sql(spark, odd_dir):
     """The daily tables of the streaming jobs equal their reference SQL over the whole input."""
     import duckdb
