@@ -25,6 +25,7 @@ or a plain word does not run through every pattern.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 from typing import NamedTuple
 
@@ -122,7 +123,8 @@ def _month_number(written: Column) -> Column:
     return F.concat_ws("-", F.substring_index(written, "-", 1), month, F.substring_index(written, "-", -1))
 
 
-def _date(text: Column, form: Form) -> Column:
+def _readings(text: Column, form: Form) -> list[Column]:
+    """The date that each of the form's rewrites gives, NULL where there is no such day."""
     dates = []
     for rewrite in form.rewrites:
         written = F.regexp_replace(text, "(?s)^.*?" + form.pattern + ".*$", rewrite)
@@ -131,12 +133,17 @@ def _date(text: Column, form: Form) -> Column:
         if _YEAR4 not in form.pattern:
             written = F.concat(F.when(written < "69", "20").otherwise("19"), written)
         dates.append(written.try_cast("date"))
+    return dates
+
+
+def _date(text: Column, form: Form) -> Column:
+    dates = _readings(text, form)
     return F.when(text.rlike(form.pattern), dates[0] if len(dates) == 1 else F.coalesce(*dates))
 
 
-def _first_date(text: Column) -> Column:
+def _first_date(text: Column, read: Callable[[Column, Form], Column] = _date) -> Column:
     groups = [(needs, list(forms)) for needs, forms in groupby(FORMS, key=lambda form: form.needs)]
-    return F.coalesce(*[F.when(_PRESENT[needs](text), F.coalesce(*[_date(text, f) for f in forms])) for needs, forms in groups])
+    return F.coalesce(*[F.when(_PRESENT[needs](text), F.coalesce(*[read(text, f) for f in forms])) for needs, forms in groups])
 
 
 def parse_mixed_date(c: Column) -> Column:
@@ -145,7 +152,27 @@ def parse_mixed_date(c: Column) -> Column:
     The forms stand in a lambda because together they would generate a method too large for
     the JVM to compile, which then runs two to four times slower.
     """
-    return F.get(F.transform(F.array(c.cast("string")), _first_date), F.lit(0))
+    return F.get(F.transform(F.array(c.cast("string")), lambda text: _first_date(text)), F.lit(0))
+
+
+def _both_orders(text: Column, form: Form) -> Column:
+    dates = _readings(text, form)
+    if len(dates) == 1:
+        dates = [F.when(text.rlike(form.pattern), dates[0]), F.lit(None).cast("date"), F.lit(None).cast("date")]
+    else:
+        dates = [F.lit(None).cast("date"), *[F.when(text.rlike(form.pattern), d) for d in dates]]
+    read = F.struct(*[d.alias(n) for d, n in zip(dates, ("date", "month_first", "day_first"), strict=True)])
+    return F.when(F.coalesce(*dates).isNotNull(), read)
+
+
+def mixed_date_orders(c: Column) -> Column:
+    """What :func:`parse_mixed_date` reads, with both orders of day and month where it reads a
+    number date that ends in the year: ``struct(date, month_first, day_first)``.
+
+    Either ``date`` is set or at least one of the two orders; one that gives no real day is
+    NULL. Text without a date gives NULL.
+    """
+    return F.get(F.transform(F.array(c.cast("string")), lambda text: _first_date(text, _both_orders)), F.lit(0))
 
 
 _ISO_DATE = r"^((?!0000)\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?$"

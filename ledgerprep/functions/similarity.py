@@ -83,3 +83,12 @@ def best_candidate(threshold: float = MATCH_THRESHOLD) -> callable:
 
     return _best
 
+
+def pair_ratio() -> callable:
+    """UDF ``(a, b) -> double``: the ratio of two strings as they are; NULL if either is."""
+
+    @F.pandas_udf(T.DoubleType())
+    def _ratio(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None or y is None else ratio(x, y) for x, y in zip(a, b, strict=True)], dtype="Float64")
+
+    return _ratio

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from datecheck import parse as python_parse
 from ledgerprep.functions.dates import iso_date, parse_mixed_date
-from ledgerprep.operators.dates import normalise_date_columns
+from ledgerprep.operators.dates import extract_date_orders, normalise_date_columns, parse_dates, parse_dates_by_extract
 from ledgerprep.sources.tables import journal_lines
 
 D = dt.date
@@ -124,3 +124,32 @@ def test_date_parsing_plan_has_no_python(spark, sf_tiny):
         .toString()
     )
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dates_follow_the_order_of_their_extract(spark):
+    rows = [
+        (1, 1, "13/04/2024"), (1, 2, "03/04/2024"), (1, 3, "booked 3.4.24"), (1, 4, "2024-03-04"), (1, 5, "4 Mar 2024"), (1, 6, "x"),
+        (2, 1, "04/13/2024"), (2, 2, "04/13/2024"), (2, 3, "13/04/2024"), (2, 4, "03/04/2024"),  # a tie
+        (3, 1, "04/13/2024"), (3, 1, "04/13/2024"), (3, 1, "04/13/2024"), (3, 2, "13-04-2024"), (3, 3, "14-04-2024"), (3, 4, "03/04/2024"),
+        (4, 1, "05/05/2024"), (4, 2, None), (4, 3, "99/99/2024"), (4, 4, "01/02/2003"),
+    ]
+    rows[6:8] = [(2, 1, "04/13/2024")]
+    got = parse_dates_by_extract(spark.createDataFrame(rows, "extract_id long, row_num long, effective_date string")).collect()
+    assert len(got) == len(rows)
+    read = {(r.extract_id, r.row_num): r.parsed_date and r.parsed_date.isoformat() for r in got}
+    assert read == {
+        (1, 1): "2024-04-13", (1, 2): "2024-04-03", (1, 3): "2024-04-03", (1, 4): "2024-03-04", (1, 5): "2024-03-04", (1, 6): None,
+        (2, 1): "2024-04-13", (2, 3): "2024-04-13", (2, 4): "2024-03-04",
+        (3, 1): "2024-04-13", (3, 2): "2024-04-13", (3, 3): "2024-04-14", (3, 4): "2024-04-03",
+        (4, 1): "2024-05-05", (4, 2): None, (4, 3): None, (4, 4): "2003-01-02",
+    }
+
+
+def test_without_day_first_extracts_dates_stay_the_same(spark, sf_tiny):
+    lines = journal_lines(spark, sf_tiny)
+    day_first = {r.extract_id for r in extract_date_orders(lines).collect()}
+    rows = parse_dates(parse_dates_by_extract(lines), output="plain").select("extract_id", "effective_date", "parsed_date", "plain").collect()
+    assert len(rows) == lines.count()
+    changed = {r.extract_id for r in rows if r.parsed_date != r.plain}
+    assert changed <= day_first
+    assert all((r.parsed_date is None) == (r.plain is None) for r in rows)
