@@ -26,6 +26,16 @@ def _exact(total: Column, unusable: Column) -> Column:
     return F.when(unusable == 0, total.try_cast(MONEY_TYPE))
 
 
+def account_and_currency() -> list[Column]:
+    """The GL account number without surrounding spaces and the currency code in upper case too;
+    blank ones are NULL."""
+    trimmed = lambda c: F.nullif(F.trim(F.col(c)), F.lit(""))
+    return [
+        trimmed("gl_account_number").alias("gl_account_number"),
+        F.upper(trimmed("functional_currency_code")).alias("functional_currency_code"),
+    ]
+
+
 def account_rollforward(lines: DataFrame, extracts: DataFrame) -> DataFrame:
     """Opening balance, movement and closing balance per GL account, currency and month.
 
@@ -33,12 +43,10 @@ def account_rollforward(lines: DataFrame, extracts: DataFrame) -> DataFrame:
     their own (NULL) before all others. A balance is NULL from the first movement that could
     not be summed. The running sum is taken over one row per month, not over lines.
     """
-    trimmed = lambda c: F.nullif(F.trim(F.col(c)), F.lit(""))
     once = counting_lines(lines, extracts).dropDuplicates(["extract_id", "row_num"])
     movements = (
         once.select(
-            trimmed("gl_account_number").alias("gl_account_number"),
-            F.upper(trimmed("functional_currency_code")).alias("functional_currency_code"),
+            *account_and_currency(),
             F.trunc(parse_mixed_date(F.col("effective_date")), "month").alias("month"),
             line_money(lines).alias("_money"),
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerprep.operators import audit, deliveries
+from ledgerprep.operators import audit, deliveries, unusual
 from ledgerprep.sources.tables import journal_lines, read_table
 
 
@@ -30,3 +30,8 @@ def imbalance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new values of every field that a re-delivered file changed."""
     return deliveries.redelivery_changes(*_tables(spark, data_dir))
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str, factor: float = 100) -> DataFrame:
+    """Lines whose amount is far outside what their account normally carries."""
+    return unusual.unusual_amounts(*_tables(spark, data_dir), factor)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerprep.functions.records import json_record
-from ledgerprep.operators import audit, formatting, missing, rows
+from ledgerprep.operators import audit, cancelling, formatting, missing, rows
 from ledgerprep.operators.currency import fill_from_unit_currency, home_currency_mismatches
-from ledgerprep.operators.dates import parse_dates
+from ledgerprep.operators.dates import parse_dates, parse_dates_by_extract
 from ledgerprep.sources.tables import journal_lines, read_table
 
 # --- row filters -----------------------------------------------------------------------
@@ -222,3 +222,13 @@ def unit_home_currency_mismatches(spark: SparkSession, data_dir: str) -> DataFra
 def late_line_report(spark: SparkSession, data_dir: str, min_lag_days: int = 60) -> DataFrame:
     """Lines received two months or more after their effective date."""
     return audit.late_lines(journal_lines(spark, data_dir), min_lag_days)
+
+
+def effective_dates_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective dates read in the day and month order that the rest of their extract shows."""
+    return parse_dates_by_extract(journal_lines(spark, data_dir).select("extract_id", "row_num", "effective_date"))
+
+
+def cancelling_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journals out of balance that cancel each other out within a file."""
+    return cancelling.cancelling_journals(journal_lines(spark, data_dir))

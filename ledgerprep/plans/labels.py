@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerprep.operators import audit, matching
+from ledgerprep.operators import audit, matching, similar_names
 from ledgerprep.sources.tables import journal_lines, read_table
 
 
@@ -55,3 +55,8 @@ def extract_layout_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differently written account names per GL account number, after label cleaning."""
     return audit.account_name_variants(journal_lines(spark, data_dir))
+
+
+def similar_account_names(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of account names that are nearly the same, with their line counts."""
+    return similar_names.similar_account_names(journal_lines(spark, data_dir), threshold)
