@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -153,3 +154,16 @@ def test_padded_ints_on_numeric_columns(spark):
     )
     got = [(r.d, r.i) for r in format_int_padded(df, ["d", "i"], 5).orderBy("k").collect()]
     assert got == [("00012", "-0042"), ("10000000", "00007"), (None, None), ("00000", "00000")]
+
+
+def test_large_doubles_take_no_more_digits_than_needed(spark):
+    pick = random.Random(4)
+    values = [4.327615938246818e17, -5.72e22, 1e16, 2**53 + 2.0, 1e300]
+    values += [round(pick.uniform(1, 10), pick.choice([2, 14, 15, 16])) * 10.0 ** pick.randint(15, 25) for _ in range(5000)]
+    texts = _one(spark, double_text, values, "double")
+    assert texts[:3] == ["4.327615938246818E17", "-5.72E22", "1.0E16"]
+    assert [float(t) for t in texts] == values
+    assert [len(t) for t in texts] == [len(_plain_double_text(v)) for v in values]
+    plain = _one(spark, lambda c: format_plain(c, 2), values, "double")
+    assert plain == [_half_up(float(t), 2) if abs(v) < 1e16 else f"{Decimal(t):.2f}" for t, v in zip(texts, values, strict=True)]
+    assert _one(spark, lambda c: format_plain(c, 0), values[:2], "double") == ["432761593824681800", "-57200000000000000000000"]
