@@ -14,6 +14,7 @@ from ledgerprep.functions.amounts import MONEY_TYPE, amount_value
 from ledgerprep.functions.dates import parse_mixed_date
 from ledgerprep.operators.audit import line_money, out_of_balance
 from ledgerprep.operators.redelivery import winning_extracts
+from ledgerprep.operators.repair import repaired_number
 from ledgerprep.schema import JOURNAL_FIELDS
 
 
@@ -123,14 +124,16 @@ def redelivery_changes(lines: DataFrame, extracts: DataFrame) -> DataFrame:
 
     Lines match by row number. A line that only one of the two deliveries has is compared
     with an all-NULL one and reported as ``added`` or ``removed``. Only lines of files that
-    were loaded more than once take part in the join.
+    were loaded more than once are compared or searched for copies.
     """
     deliveries = extracts.where("status = 'loaded'").select("file_name", "received_at", "extract_id").distinct()
     order = Window.partitionBy("file_name").orderBy("received_at", "extract_id")
     pairs = deliveries.select("extract_id", F.lag("extract_id").over(order).alias("previous_extract_id")).where(
         "previous_extract_id is not null"
     )
-    once = lines.select("extract_id", "row_num", F.struct(*JOURNAL_FIELDS).alias("fields")).dropDuplicates(["extract_id", "row_num"])
+    compared = pairs.select(F.explode(F.array("extract_id", "previous_extract_id")).alias("extract_id")).distinct()
+    once = lines.join(compared, "extract_id", "left_semi").dropDuplicates(["extract_id", "row_num"])
+    once = once.select("extract_id", "row_num", F.struct(*JOURNAL_FIELDS).alias("fields"))
     new = once.withColumnRenamed("fields", "new").join(pairs, "extract_id")
     old = once.select(F.col("extract_id").alias("previous_extract_id"), "row_num", F.col("fields").alias("old")).join(
         pairs, "previous_extract_id"
@@ -145,3 +148,37 @@ def redelivery_changes(lines: DataFrame, extracts: DataFrame) -> DataFrame:
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("extract_id", "previous_extract_id", "row_num", "column_name", "change", "old_value", "new_value")
     )
+
+
+def journals_posted_twice(lines: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Journals with the same lines under different numbers:
+    ``je_number, first_je_number, n_lines, debit_total``.
+
+    Lines are the same if account, currency, month and amount are. Journal numbers lose
+    surrounding spaces and case. Journals with one line, with only zero amounts or with an
+    amount that cannot be summed are left out. The content of a journal is compared by sums of
+    its lines' hashes, which do not depend on their order and are added up before the shuffle,
+    so a journal of any size costs one row per task.
+    """
+    once = counting_lines(lines, extracts).dropDuplicates(["extract_id", "row_num"])
+    described = once.select(
+        repaired_number(F.col("je_number")).alias("je_number"),
+        *account_and_currency(),
+        F.trunc(parse_mixed_date(F.col("effective_date")), "month").alias("month"),
+        line_money(lines).alias("money"),
+    ).where("je_number <> ''")
+    # A hash skips NULLs, so their places are hashed too.
+    content = [c for name in ("gl_account_number", "functional_currency_code", "month") for c in (F.col(name).isNull(), F.col(name))]
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *content, "money").cast("decimal(20,0)")).alias(f"_hash{seed}") for seed in (1, 2)]
+    debits = F.sum(F.when(F.col("money") > 0, F.col("money")).otherwise(0))
+    journals = described.groupBy("je_number").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        debits.try_cast(MONEY_TYPE).alias("debit_total"),
+        F.count_if(F.col("money").isNull()).alias("_unusable"),
+        F.count_if(F.col("money") != 0).alias("_amounts"),
+        *hashes,
+    )
+    journals = journals.where("n_lines > 1 and _unusable = 0 and _amounts > 0")
+    same = ["n_lines", "_hash1", "_hash2"]
+    repeated = journals.groupBy(*same).agg(F.min("je_number").alias("first_je_number"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return journals.join(repeated, same).select("je_number", "first_je_number", "n_lines", "debit_total")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.config import materialise
-from ledgerprep.operators.scan import range_blocks, running_last
+from ledgerprep.operators.scan import range_blocks, running_count, running_last
 
 FOUND, NOT_FOUND = "found", "not_found"
 CREATED, CONFLICT, INVALID = "created", "conflict", "invalid"
@@ -211,3 +211,30 @@ def catalog_after_replay(catalog: DataFrame, replayed: DataFrame) -> DataFrame:
         "name",
         F.when(F.col("_last").isNull(), F.col("description")).otherwise(F.col("_last.desc")).alias("description"),
     )
+
+
+def catalog_history(catalog: DataFrame, replayed: DataFrame, n_blocks: int | None = None) -> DataFrame:
+    """Every version of each record with the span of requests in which it was valid:
+    ``name, version, valid_from, valid_to, description``.
+
+    ``replayed`` is the result of :func:`replay_with_state`. A version starts with the catalog's
+    own record (``valid_from`` NULL) or a created or updated request, and ends with the key's
+    next updated or deleted one (``valid_to`` NULL if it still stands). Versions are numbered
+    by a running count, so a key that most requests change is spread over many tasks.
+    """
+    changes = replayed.where(F.col("name").isNotNull() & F.col("status").isin(CREATED, UPDATED, DELETED))
+    changes = changes.select("name", "seq", "status", F.col("description_after").alias("description"))
+    initial = catalog.select("name", F.lit(None).cast("long").alias("seq"), F.lit(CREATED).alias("status"), "description")
+    ordered = range_blocks(changes, "seq", n_blocks).unionByName(initial.withColumn("_block", F.lit(-1).cast("long")))
+    ordered = materialise(ordered.withColumn("_starts", F.col("status") != DELETED))
+    counted = running_count(ordered, ["name"], "seq", "_starts", "version", "_block", inclusive=True)
+
+    # An update both ends a version and starts the next one.
+    start = F.struct("version", F.col("seq").alias("valid_from"), F.lit(None).cast("long").alias("valid_to"), "description")
+    ended = F.when(F.col("_starts"), F.col("version") - 1).otherwise(F.col("version"))
+    end = F.struct(
+        ended.alias("version"), F.lit(None).cast("long").alias("valid_from"), F.col("seq").alias("valid_to"), F.lit(None).cast("string").alias("description")
+    )
+    sides = F.array(F.when(F.col("_starts"), start), F.when(F.col("status") != CREATED, end))
+    versions = counted.select("name", F.inline(F.array_compact(sides)))
+    return versions.groupBy("name", "version").agg(*[F.max(c).alias(c) for c in ("valid_from", "valid_to", "description")])

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerprep.functions.amounts import coerced_amount
 from ledgerprep.functions.dates import iso_date, parse_mixed_date
-from ledgerprep.functions.text import qcol
+from ledgerprep.functions.text import clean_label, qcol, strip_whitespace
 from ledgerprep.operators.dates import fill_period_from_effective, normalise_date_columns
 from ledgerprep.operators.rows import drop_empty_rows
 from ledgerprep.schema import CHECK_BU_MAPPING, UNKNOWN
@@ -153,3 +153,22 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         .transform(coerce_amount)
         .transform(fill_unknown)
     )
+
+
+def fill_account_number(lines: DataFrame) -> DataFrame:
+    """Fill NULL account numbers with the number most lines of the same account name have.
+
+    Names are compared after label cleaning, numbers without surrounding spaces; copies of a
+    line count once and ties go to the smaller number. Numbers that are present, blank ones
+    included, stay. Every row is kept.
+    """
+    name = strip_whitespace(clean_label(qcol("gl_account_name")))
+    known = lines.select("extract_id", "row_num", name.alias("_name"), F.trim("gl_account_number").alias("_number"))
+    known = known.where("_name <> '' and _number <> ''").dropDuplicates(["extract_id", "row_num"])
+    counts = known.groupBy("_name", "_number").agg(F.count(F.lit(1)).alias("_n"))
+    # The smallest of (fewer lines last, number) is the most frequent number, the smaller one on ties.
+    best = counts.groupBy("_name").agg(F.min(F.struct(-F.col("_n"), "_number"))["_number"].alias("_filled"))
+    # Lines that have a number look nothing up, so they do not take part in the join by name.
+    wanted = F.when(qcol("gl_account_number").isNull(), name)
+    joined = lines.join(best, wanted == F.col("_name"), "left")
+    return joined.withColumn("gl_account_number", F.coalesce("gl_account_number", "_filled")).select(*[qcol(c) for c in lines.columns])

@@ -43,3 +43,9 @@ def catalog_state_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_requests_replayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses of every request applied in seq order (no tables written)."""
     return keyed.replay_requests(*_inputs(spark, data_dir))
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each catalog record with the span of requests in which it was valid."""
+    catalog, requests = _inputs(spark, data_dir)
+    return keyed.catalog_history(catalog, keyed.replay_with_state(catalog, requests))

@@ -35,3 +35,8 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_amounts(spark: SparkSession, data_dir: str, factor: float = 100) -> DataFrame:
     """Lines whose amount is far outside what their account normally carries."""
     return unusual.unusual_amounts(*_tables(spark, data_dir), factor)
+
+
+def journals_posted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journals entered twice under different numbers."""
+    return deliveries.journals_posted_twice(*_tables(spark, data_dir))

@@ -23,12 +23,14 @@ from pyspark.sql.types import StructType
 from ledgerprep.config import materialise, new_run_dir, table_exists
 from ledgerprep.functions.numbers import format_grouped
 from ledgerprep.functions.records import json_record
-from ledgerprep.operators import audit, keyed, missing, rows
+from ledgerprep.functions.text import qcol
+from ledgerprep.operators import audit, keyed, missing, repair, rows
 from ledgerprep.operators.dates import normalise_date_columns
+from ledgerprep.operators.deliveries import counting_lines
 from ledgerprep.operators.formatting import format_float_grouped
 from ledgerprep.operators.missing import clean_lines
 from ledgerprep.operators.redelivery import BUCKET, merge_deliveries
-from ledgerprep.schema import JOURNAL_COLUMNS
+from ledgerprep.schema import CRITICAL_FIELDS, JOURNAL_COLUMNS
 from ledgerprep.sources.csv_text import load_journal_records
 from ledgerprep.sources.tables import journal_lines, read_table
 
@@ -44,6 +46,11 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list
     writer.parquet(path)
 
 
+def _write_rows(spark: SparkSession, made: list[tuple], schema: str, path: str) -> None:
+    """Write a few rows that the job has counted as one small table."""
+    _write(spark.createDataFrame(made, schema).coalesce(1), path)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A written table; with ``schema`` also one that holds no file yet."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
@@ -73,9 +80,9 @@ def empty_rows_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     _write(observed.where(~F.col(rows.EMPTY_FLAG)).drop(rows.EMPTY_FLAG), os.path.join(out, "journal"))
     measured = counts.get
-    spark.createDataFrame([(measured["rows_in"], measured["rows_kept"])], "rows_in bigint, rows_kept bigint").coalesce(
-        1
-    ).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
+    _write_rows(
+        spark, [(measured["rows_in"], measured["rows_kept"])], "rows_in bigint, rows_kept bigint", os.path.join(out, "row_counts")
+    )
     return _journal(spark, os.path.join(out, "journal"))
 
 
@@ -108,16 +115,15 @@ def handle_missing_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return cleaned
 
 
-def _write_findings(spark: SparkSession, cleaned: DataFrame, out: str, numeric: DataFrame | None = None) -> None:
+def _write_findings(spark: SparkSession, cleaned: DataFrame, out: str) -> None:
     """Critical fields and null profile (both from one aggregate of ``cleaned``) and
-    unbalanced journals (from ``numeric``, the same lines with numeric amounts; defaults to
-    ``cleaned``)."""
+    unbalanced journals."""
     counts_path = os.path.join(out, "null_counts")
     _write(audit.null_counts(cleaned), counts_path)
     counts = _read(spark, counts_path)
     _write(audit.critical_report_from_counts(counts, cleaned.columns), os.path.join(out, "critical_fields"))
     _write(audit.null_profile_from_counts(counts), os.path.join(out, "null_profile"))
-    _write(audit.imbalanced_journals(numeric if numeric is not None else cleaned), os.path.join(out, "imbalanced_journals"))
+    _write(audit.imbalanced_journals(cleaned), os.path.join(out, "imbalanced_journals"))
 
 
 def _display(cleaned: DataFrame, kept: DataFrame) -> DataFrame:
@@ -135,30 +141,37 @@ def journal_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | N
     ``imbalanced_journals`` (exact, from the amounts before they are formatted).
 
     The journal is written once: the whole-table currency rule is a small aggregate over the
-    kept lines that runs first, and row counts are observed during the write. NULL counts
-    come from the written journal (formatting never turns a value into NULL or back).
+    kept lines that runs first, and row counts and NULLs are observed during the write.
+    Critical fields are counted as delivered, so a date that cannot be read is not missing.
     """
     out = _folder(spark, "journal_cleaning", output_dir)
     lines = journal_lines(spark, data_dir)
-    counts = Observation("row_counts")
+    delivered, stored = Observation("delivered"), Observation("stored")
     empty = rows.empty_row(lines)
-    observed = lines.observe(
-        counts,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~empty).alias("rows_kept"),
-        F.count_if(empty).alias("rows_flagged"),
-        F.count_if(rows.required_present(lines)).alias("rows_strict"),
-    )
+    counts = {
+        "rows_in": F.count(F.lit(1)),
+        "rows_kept": F.count_if(~empty),
+        "rows_flagged": F.count_if(empty),
+        "rows_strict": F.count_if(rows.required_present(lines)),
+    }
+    critical = [c for c in CRITICAL_FIELDS if c in lines.columns]
+    gaps = [F.count_if(~empty & qcol(c).isNull()).alias(c) for c in critical]
     kept = rows.drop_empty_rows(lines)
-    _write(_display(clean_lines(observed), kept), os.path.join(out, "journal"))
-    measured = counts.get
-    spark.createDataFrame(
-        [tuple(measured[k] for k in ("rows_in", "rows_kept", "rows_flagged", "rows_strict"))],
-        "rows_in bigint, rows_kept bigint, rows_flagged bigint, rows_strict bigint",
-    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
+    display = _display(clean_lines(lines.observe(delivered, *[n.alias(c) for c, n in counts.items()], *gaps)), kept)
+    nulls = [F.count_if(qcol(c).isNull()).alias(c) for c in display.columns]
+    _write(display.observe(stored, *nulls), os.path.join(out, "journal"))
+
+    measured = delivered.get
+    _write_rows(spark, [tuple(measured[c] for c in counts)], ", ".join(f"{c} bigint" for c in counts), os.path.join(out, "row_counts"))
+    missing_fields = [(c, "null", measured[c]) for c in critical if measured[c]]
+    if "fiscal_year" not in lines.columns:
+        missing_fields.append(("fiscal_year", "column_absent", measured["rows_kept"]))
+    _write_rows(spark, missing_fields, "column_name string, issue string, n_rows bigint", os.path.join(out, "critical_fields"))
+    profile = [(c, stored.get[c]) for c in display.columns if stored.get[c]]
+    _write_rows(spark, profile, "column_name string, null_count bigint", os.path.join(out, "null_profile"))
 
     journal = _journal(spark, os.path.join(out, "journal"))
-    _write_findings(spark, journal, out, numeric=kept)
+    _write(audit.imbalanced_journals(kept), os.path.join(out, "imbalanced_journals"))
     journal.select(json_record(journal).alias("value")).write.mode("overwrite").text(os.path.join(out, "records"))
     return journal
 
@@ -217,15 +230,17 @@ def preview_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split non-empty lines into ``clean`` and ``quarantine`` (with ``reasons``); every kept
-    line lands in exactly one. Returns the quarantine read back."""
-    out = _folder(spark, "quarantine", output_dir)
+    """Split non-empty lines into clean ones and a quarantine with ``reasons``; returns the
+    quarantine read back.
+
+    Every line is written once, to the part of ``lines`` named by its ``outcome``: ``clean`` or
+    ``quarantine``.
+    """
+    out = os.path.join(_folder(spark, "quarantine", output_dir), "lines")
     judged = audit.with_quarantine_reasons(journal_lines(spark, data_dir))
-    _write(judged, os.path.join(out, "judged"))
-    written = _read(spark, os.path.join(out, "judged"))
-    _write(written.where(F.size("reasons") == 0).drop("reasons"), os.path.join(out, "clean"))
-    _write(written.where(F.size("reasons") > 0), os.path.join(out, "quarantine"))
-    return _read(spark, os.path.join(out, "quarantine")).select("extract_id", "row_num", "reasons")
+    judged = judged.withColumn("outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
+    _write(judged, out, partition_by=["outcome"])
+    return _read(spark, out, judged.schema).where("outcome = 'quarantine'").select("extract_id", "row_num", "reasons")
 
 
 # --- landed extracts and redeliveries --------------------------------------------------
@@ -275,6 +290,28 @@ def journal_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str
     return _journal(spark, table, merged.schema).where(F.col("extract_id").isNotNull())
 
 
+def journal_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the delivered journal before it is cleaned, with a record of every repair.
+
+    Takes the non-empty lines of each file's latest delivery, copies once. Writes ``journal``
+    (repaired lines and the names of their changed columns), ``repairs`` (old and new value of
+    every change) and ``balance`` (journals out of balance before and after).
+    """
+    out = _folder(spark, "journal_repair", output_dir)
+    counting = counting_lines(journal_lines(spark, data_dir), read_table(spark, data_dir, "ledger_extracts"))
+    lines = rows.drop_empty_rows(counting).dropDuplicates(["extract_id", "row_num"])
+    checked = repair.repaired_values(lines, read_table(spark, data_dir, "business_units"))
+    _write(checked, os.path.join(out, "checked"))
+    checked = _read(spark, os.path.join(out, "checked"), checked.schema)
+    _write(repair.repair_record(checked), os.path.join(out, "repairs"))
+    _write(repair.repaired_lines(checked), os.path.join(out, "journal"))
+    journal = _read(spark, os.path.join(out, "journal"))
+    before, after = audit.imbalance_count(checked), audit.imbalance_count(journal)
+    stages = before.select(F.lit("before").alias("stage"), "n_journals").unionByName(after.select(F.lit("after").alias("stage"), "n_journals"))
+    _write(stages, os.path.join(out, "balance"))
+    return journal
+
+
 # --- catalog ---------------------------------------------------------------------------
 
 

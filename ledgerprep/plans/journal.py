@@ -232,3 +232,9 @@ def effective_dates_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancelling_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journals out of balance that cancel each other out within a file."""
     return cancelling.cancelling_journals(journal_lines(spark, data_dir))
+
+
+def account_number_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing GL account numbers filled from other lines with the same account name."""
+    lines = journal_lines(spark, data_dir).select("extract_id", "row_num", "gl_account_name", "gl_account_number")
+    return missing.fill_account_number(lines)

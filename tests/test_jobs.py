@@ -8,10 +8,10 @@ import tempfile
 
 import pytest
 
-from ledgerprep.operators import audit, missing, rows
+from ledgerprep.operators import audit, missing, repair, rows
 from ledgerprep.plans import jobs
 from ledgerprep.schema import JOURNAL_COLUMNS
-from ledgerprep.sources.tables import journal_lines
+from ledgerprep.sources.tables import journal_lines, read_table
 
 
 def test_empty_rows_job_counts(spark, odd_dir):
@@ -44,6 +44,8 @@ def test_cleaning_run_outputs(spark, odd_dir):
     imbalanced = spark.read.parquet(os.path.join(out, "imbalanced_journals"))
     expected = audit.imbalanced_journals(kept)
     assert imbalanced.exceptAll(expected).count() == 0 and expected.exceptAll(imbalanced).count() == 0
+    critical = {tuple(r) for r in spark.read.parquet(os.path.join(out, "critical_fields")).collect()}
+    assert critical == {tuple(r) for r in audit.critical_field_report(kept).collect()}
     written_profile = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "null_profile")).collect())
     numeric_profile = sorted(tuple(r) for r in audit.null_profile(missing.fill_currency(missing.clean_lines(kept))).collect())
     assert written_profile == numeric_profile
@@ -56,6 +58,19 @@ def test_handle_missing_job_is_idempotent_shape(spark, sf_tiny):
     assert cleaned.columns == list(JOURNAL_COLUMNS)
 
 
+def test_repair_run(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="job-")
+    journal = jobs.journal_repair_run(spark, odd_dir, out)
+    assert journal.columns == [*JOURNAL_COLUMNS, "repairs"]
+    assert journal.count() == journal.select("extract_id", "row_num").distinct().count() > 0
+    record = spark.read.parquet(os.path.join(out, "repairs"))
+    assert record.count() == sum(len(r.repairs) for r in journal.select("repairs").collect()) > 0
+    balance = {r.stage: r.n_journals for r in spark.read.parquet(os.path.join(out, "balance")).collect()}
+    assert balance["after"] == audit.imbalance_count(journal).first()[0] < balance["before"]
+    again = repair.repaired_lines(repair.repaired_values(journal.drop("repairs"), read_table(spark, odd_dir, "business_units")))
+    assert again.where("size(repairs) > 0").count() == 0
+
+
 def test_preview(spark, sf_tiny):
     assert jobs.preview_job(spark, sf_tiny, 0).count() == 0
     got = jobs.preview_job(spark, sf_tiny, 5).collect()
@@ -90,9 +105,11 @@ def test_redelivery_merge_is_repeatable(spark, data_root):
 def test_quarantine_split(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="job-")
     quarantined = jobs.quarantine_job(spark, odd_dir, out)
-    clean = spark.read.parquet(os.path.join(out, "clean"))
+    clean = spark.read.parquet(os.path.join(out, "lines", "outcome=clean"))
     kept = rows.drop_empty_rows(journal_lines(spark, odd_dir))
     assert clean.count() + quarantined.count() == kept.count()
+    assert clean.where("size(reasons) > 0").count() == quarantined.where("size(reasons) = 0").count() == 0
+    assert quarantined.exceptAll(audit.quarantine_bad_lines(journal_lines(spark, odd_dir))).count() == 0
 
 
 def test_redelivery_upsert_rewrites_only_touched_buckets(spark, data_root):

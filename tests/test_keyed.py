@@ -117,3 +117,32 @@ def test_lookup(spark):
     no_gets = req.where("action <> 'get'")
     listing = sorted((r.seq, r.name, r.status) for r in keyed.keyed_lookup(cat, no_gets).collect())
     assert listing == [(None, "a", "found"), (None, "b", "found")]
+
+
+def versions_in_python(catalog, requests):
+    """Every version by replaying the requests one by one."""
+    versions = {name: [[None, None, desc]] for name, desc in catalog}
+    statuses, _ = replay_in_python(catalog, requests)
+    for seq, _, name, desc in sorted(requests, key=lambda r: r[0]):
+        status = statuses[seq][0]
+        if status in ("updated", "deleted"):
+            versions[name][-1][1] = seq
+        if status in ("created", "updated"):
+            versions.setdefault(name, []).append([seq, None, desc])
+    return {(name, i + 1, *v) for name, spans in versions.items() for i, v in enumerate(spans)}
+
+
+@pytest.mark.parametrize("blocks", [None, 5])
+def test_history_on_made_up_requests(spark, blocks):
+    cat, req = _frames(spark)
+    history = keyed.catalog_history(cat, keyed.replay_with_state(cat, req), blocks)
+    assert {tuple(r) for r in history.collect()} == versions_in_python(CATALOG, REQUESTS)
+
+
+def test_history_on_tables(spark, odd_dir):
+    cat = read_table(spark, odd_dir, "account_catalog").select("name", "description")
+    req = read_table(spark, odd_dir, "catalog_requests").select("seq", "action", "name", "description")
+    rows = keyed.catalog_history(cat, keyed.replay_with_state(cat, req)).collect()
+    expected = versions_in_python([tuple(r) for r in cat.collect()], [tuple(r) for r in req.collect()])
+    assert {tuple(r) for r in rows} == expected
+    assert len(rows) == len(expected)
