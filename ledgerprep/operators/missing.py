@@ -168,7 +168,8 @@ def fill_account_number(lines: DataFrame) -> DataFrame:
     counts = known.groupBy("_name", "_number").agg(F.count(F.lit(1)).alias("_n"))
     # The smallest of (fewer lines last, number) is the most frequent number, the smaller one on ties.
     best = counts.groupBy("_name").agg(F.min(F.struct(-F.col("_n"), "_number"))["_number"].alias("_filled"))
-    # Lines that have a number look nothing up, so they do not take part in the join by name.
-    wanted = F.when(qcol("gl_account_number").isNull(), name)
+    # Lines that look nothing up get keys of their own, which spreads them over the tasks of the
+    # join. A cleaned name never holds the sign that begins them.
+    wanted = F.coalesce(F.when(qcol("gl_account_number").isNull(), name), F.concat(F.lit("#"), F.col("row_num")))
     joined = lines.join(best, wanted == F.col("_name"), "left")
     return joined.withColumn("gl_account_number", F.coalesce("gl_account_number", "_filled")).select(*[qcol(c) for c in lines.columns])

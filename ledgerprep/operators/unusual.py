@@ -23,6 +23,20 @@ _BITS = 16
 _OFFSET = 1 << 60
 
 
+# One account may hold a large share of all lines; its rows join in this many tasks.
+_PARTS = 16
+
+
+def _join_group(rows: DataFrame, groups: DataFrame, value: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` joined by group (and the columns ``also``) with the few rows that ``groups`` has for each.
+
+    A group's rows are dealt out by ``value``, and its few rows are copied to each part.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.hash(value), F.lit(_PARTS)))
+    copied = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    return dealt.join(copied, ["group", "_part", *also]).drop("_part")
+
+
 def middle_values(counts: DataFrame) -> DataFrame:
     """The lower and upper middle value of each group: ``group, low, high``, equal for an odd number.
 
@@ -38,7 +52,7 @@ def middle_values(counts: DataFrame) -> DataFrame:
         # A shift by all 64 bits would be none at all, so the first pass takes two steps.
         above = F.shiftrightunsigned(F.shiftrightunsigned("value", shift), _BITS)
         inside = counts.withColumn("range", above).withColumn("next", F.shiftrightunsigned("value", shift))
-        split = place.join(inside, ["group", "range"]).groupBy("group", "middle", "rank", "next").agg(F.sum("n").alias("n"))
+        split = _join_group(inside, place, "value", ("range",)).groupBy("group", "middle", "rank", "next").agg(F.sum("n").alias("n"))
         before = F.sum("n").over(upto) - F.col("n")
         split = split.withColumn("before", before).where("before < rank and rank <= before + n")
         place = split.select("group", "middle", (F.col("rank") - F.col("before")).alias("rank"), F.col("next").alias("range"))
@@ -68,11 +82,11 @@ def unusual_amounts(lines: DataFrame, extracts: DataFrame, factor: float = 100)
 
     # Twice the distance in cents stays a whole number and within 64 bits.
     distance = F.abs(F.col("cents") * 2 - F.col("twice_median"))
-    spreads = _medians(amounts.join(medians, "group"), distance)
+    spreads = _medians(_join_group(amounts, medians, "cents"), distance)
     limits = medians.join(spreads, "group").withColumn("four_spreads", F.col("low").cast("decimal(20,0)") + F.col("high"))
     exact = lambda c, kind: F.col(c).cast("decimal(20,0)").cast(kind)
     return (
-        rows.join(limits, "group")
+        _join_group(rows, limits, "row_num")
         .where(distance.cast("decimal(20,0)") * 2 > F.col("four_spreads") * F.lit(Decimal(str(factor))))
         .select(
             "extract_id",
