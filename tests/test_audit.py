@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerprep.operators import audit
 from ledgerprep.schema import JOURNAL_COLUMNS, JOURNAL_SCHEMA
 from ledgerprep.sources.tables import journal_lines
@@ -155,3 +157,16 @@ def test_quarantine_reasons_equal_python(spark, odd_dir):
             expected[(r.extract_id, r.row_num, tuple(reasons))] += 1
     got = Counter((r.extract_id, r.row_num, tuple(r.reasons)) for r in audit.quarantine_bad_lines(lines).collect())
     assert got == expected
+
+
+def test_late_lines(spark):
+    rows = [
+        (1, 1, "J1", "2024-01-01", "2024-03-01 00:30:00"),
+        (1, 2, "J1", "01/02/2024", "2024-03-01 00:30:00"),
+        (1, 3, "J2", "unknown", "2024-03-01 00:30:00"),
+        (1, 4, "J2", "2023-12-31", "2024-02-29 23:59:59"),
+    ]
+    lines = spark.createDataFrame(rows, "extract_id long, row_num long, je_number string, effective_date string, received_at string")
+    late = audit.late_lines(lines.withColumn("received_at", F.to_timestamp("received_at"))).collect()
+    got = {(r.row_num, str(r.effective_date), str(r.received_day), r.lag_days) for r in late}
+    assert got == {(1, "2024-01-01", "2024-03-01", 60), (4, "2023-12-31", "2024-02-29", 60)}

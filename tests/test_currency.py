@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerprep.operators.currency import (
     fill_from_unit_currency,
     fit_currency_model,
+    imputation_accuracy,
     normalised_code,
     predict_currency,
 )
@@ -48,3 +49,15 @@ def test_ties_go_to_the_smaller_code(spark):
     models = fit_currency_model(lines)
     best = models[("_unit", "gl_account_number", "source")].collect()[0]
     assert best._code_0 == "USD" and abs(best._conf_0 - 2 / 3) < 1e-9
+
+
+def test_held_out_accuracy_counts_hits_per_level(spark):
+    steady = [(1, i, "BU1", "A", "GL", "USD") for i in range(400)]
+    unsteady = [(2, i, "BU2", "B", "GL", "EUR" if i % 4 else "GBP") for i in range(400)]
+    schema = "extract_id long, row_num long, business_unit string, gl_account_number string, source string, functional_currency_code string"
+    lines = spark.createDataFrame(steady + unsteady, schema)
+    held = lines.where(F.pmod(F.xxhash64("extract_id", "row_num"), F.lit(5)) == 0)
+    right = held.where("functional_currency_code <> 'GBP'").count()
+    rows = imputation_accuracy(lines).collect()
+    assert [(r.model_level, r.n_lines, r.n_correct) for r in rows] == [("0", held.count(), right)]
+    assert rows[0].accuracy == right / held.count() < 1

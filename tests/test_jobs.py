@@ -10,7 +10,7 @@ import pytest
 
 from ledgerprep.operators import audit, missing, repair, rows
 from ledgerprep.plans import jobs
-from ledgerprep.schema import JOURNAL_COLUMNS
+from ledgerprep.schema import JOURNAL_COLUMNS, JOURNAL_FIELDS, JOURNAL_SCHEMA
 from ledgerprep.sources.tables import journal_lines, read_table
 
 
@@ -139,3 +139,21 @@ def test_landed_load_is_incremental_and_rerunnable(spark, sf_small):
     assert first == again and len(first) > 0
     status = spark.read.parquet(os.path.join(out, "extract_status"))
     assert status.count() == status.select("extract_id").distinct().count()
+
+
+def test_handle_missing_job_values(spark, tmp_path):
+    given = {
+        (1, 1): {"period": None, "effective_date": "2024-03-15", "entry_date": "2024-03-16 10:00", "functional_amount": " 12.5 ", "source": None},
+        (1, 2): {"period": "P03", "effective_date": "x", "entry_date": "03/16/2024", "functional_amount": "abc", "preparer_id": None},
+    }
+    lines = spark.createDataFrame(
+        [(e, r, None, *[v.get(c, "USD" if c == "functional_currency_code" else "A") for c in JOURNAL_FIELDS]) for (e, r), v in given.items()],
+        JOURNAL_SCHEMA,
+    )
+    lines.write.parquet(str(tmp_path / "journal_lines.parquet"))
+    got = {r.row_num: r for r in jobs.handle_missing_job(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert (got[1].period, str(got[1].entry_date), got[1].functional_amount, got[1].source) == ("202403", "2024-03-16", 12.5, "Unknown")
+    assert (got[2].period, got[2].entry_date, got[2].functional_amount, got[2].preparer_id) == ("P03", None, 0.0, "Unknown")
+    assert {r.functional_currency_code for r in got.values()} == {"USD"}
+    imbalanced = spark.read.parquet(str(tmp_path / "out" / "imbalanced_journals")).collect()
+    assert [(r.je_number, float(r.total_amount)) for r in imbalanced] == [("A", 12.5)]
