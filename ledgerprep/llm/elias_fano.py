@@ -23,6 +23,7 @@ class EliasFano:
         ones = np.bitwise_count(self._high).astype(np.int64)
         self._ones = np.concatenate([[0], np.cumsum(ones)])
         self._zeros = np.arange(len(self._ones)) * 64 - self._ones
+        self._inverted = ~np.asarray(self._high)
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -80,11 +81,10 @@ class EliasFano:
             return np.zeros(len(target), np.int64)
         high = target >> self._low_bits
         zeros = int(self._zeros[-1])
-        inverted = ~np.asarray(self._high)
         # Values whose high part is h lie between the h-th and the next zero of the unary part.
-        begin = np.where(high > 0, self._select(self._zeros, inverted, np.clip(high - 1, 0, zeros - 1)) + 1 - high, 0)
+        begin = np.where(high > 0, self._select(self._zeros, self._inverted, np.clip(high - 1, 0, zeros - 1)) + 1 - high, 0)
         place = np.where(high > zeros, self.length, np.minimum(begin, self.length))
-        end = np.where(high >= zeros, self.length, self._select(self._zeros, inverted, np.clip(high, 0, zeros - 1)) - high)
+        end = np.where(high >= zeros, self.length, self._select(self._zeros, self._inverted, np.clip(high, 0, zeros - 1)) - high)
         end = np.minimum(end, self.length)
         low = target & ((1 << self._low_bits) - 1)
         while len(open_ := np.flatnonzero(place < end)):

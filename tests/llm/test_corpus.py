@@ -53,7 +53,10 @@ def test_mix_odd_rows(spark):
     assert mixing.mix_sources(docs, {}).count() == 4
 
 
-def test_language_model_scores(spark):
+@pytest.mark.parametrize("file_tokens", [1 << 21, 100])
+def test_language_model_scores(spark, monkeypatch, file_tokens):
+    """Small files divide the successors of frequent words and pairs, which must change nothing."""
+    monkeypatch.setattr(ngram_trie, "FILE_TOKENS", file_tokens)
     pick = random.Random(9)
     words = [f"w{i}" for i in range(30)]
     follows = {w: pick.sample(words, 3) for w in words}
@@ -63,6 +66,7 @@ def test_language_model_scores(spark):
         while len(text) < 40:
             text.append(pick.choice(follows[text[-1]]))
         texts.append(" ".join(text))
+    texts[:40] = ["w1 w2 " * 20 + t for t in texts[:40]]
     texts += [None, "", "W1  w2\tunseen", "中 é"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     train = docs.where("doc_id < 250")
@@ -71,19 +75,23 @@ def test_language_model_scores(spark):
 
     split = [[*(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")), None] for t in texts]
     seen = collections.Counter(w for t in split[:250] for w in t)
-    pairs = collections.Counter(p for t in split[:250] for p in zip(t, t[1:], strict=False))
-    spare = collections.defaultdict(lambda: 1.0)
-    for (a, _), n in pairs.items():
-        spare[a] -= (n - 0.5) / seen[a]
+    grams = collections.Counter(t[i : i + n] for t in map(tuple, split[:250]) for n in (2, 3) for i in range(len(t) - n + 1))
+    total, distinct = collections.Counter(), collections.Counter()
+    for gram, n in grams.items():
+        total[gram[:-1]] += n
+        distinct[gram[:-1]] += 1
     base = lambda w: (seen[w] + 0.1) / (trie.tokens + 0.1 * (len(seen) + 1))
     assert trie.tokens == sum(seen.values()) and trie.vocabulary == len(seen)
     for i, tokens in enumerate(split):
         row = got[i]
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(w in seen for w in tokens))
         assert row.base_score == pytest.approx(sum(math.log10(base(w)) for w in tokens))
-        exact = math.log10(base(tokens[0]))
-        for a, b in zip(tokens, tokens[1:], strict=False):
-            p = spare[a] * base(b) + (pairs[a, b] - 0.5) / seen[a] if (a, b) in pairs else spare[a] * base(b)
+        exact = 0.0
+        for j, word in enumerate(tokens):
+            p = base(word)
+            for before in (tuple(tokens[j - n : j]) for n in (1, 2) if n <= j):
+                if before in total:
+                    p = (max(grams[*before, word] - 0.5, 0) + 0.5 * distinct[before] * p) / total[before]
             exact += math.log10(p)
         assert abs(row.score - exact) <= len(tokens) / 48 + 1e-6  # half a quantisation step a token
     assert sum(got[i].score for i in range(250, 300)) > sum(got[i].base_score for i in range(250, 300)) + 500
