@@ -5,6 +5,20 @@ from __future__ import annotations
 import numpy as np
 
 _ONE = np.uint64(1)
+_BYTES = np.uint64(0x0101010101010101)
+_TOPS = np.uint64(0x8080808080808080)
+_PLACES = np.array([[*(i for i in range(8) if byte >> i & 1), *[0] * (8 - byte.bit_count())] for byte in range(256)], np.uint8)
+
+
+def _nth_bit(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The place of the ``rank``-th (from 0) one in each 64-bit word, found by its byte first."""
+    pairs = words - ((words >> _ONE) & np.uint64(0x5555555555555555))
+    fours = (pairs & np.uint64(0x3333333333333333)) + ((pairs >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    # Byte i holds the number of ones in bytes 0 to i.
+    upto = ((fours + (fours >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _BYTES
+    shift = np.bitwise_count(((rank * _BYTES | _TOPS) - upto) & _TOPS).astype(np.uint64) << np.uint64(3)
+    rest = rank - (((upto << np.uint64(8)) >> shift) & np.uint64(255))
+    return shift.astype(np.int64) + _PLACES[((words >> shift) & np.uint64(255)).astype(np.int64), rest.astype(np.int64)]
 
 
 class EliasFano:
@@ -49,14 +63,7 @@ class EliasFano:
     def _select(self, counts: np.ndarray, words: np.ndarray, rank: np.ndarray) -> np.ndarray:
         """Position of the ``rank``-th (from 0) counted bit."""
         word = np.searchsorted(counts, rank, side="right") - 1
-        rest = (rank - counts[word]).astype(np.uint64)
-        bits, place = words[np.minimum(word, len(words) - 1)], np.zeros(len(rank), np.uint64)
-        for width in (32, 16, 8, 4, 2, 1):
-            below = np.bitwise_count((bits >> place) & np.uint64((1 << width) - 1)).astype(np.uint64)
-            later = rest >= below
-            rest -= np.where(later, below, np.uint64(0))
-            place += later.astype(np.uint64) * np.uint64(width)
-        return word * 64 + place.astype(np.int64)
+        return word * 64 + _nth_bit(words[np.minimum(word, len(words) - 1)], (rank - counts[word]).astype(np.uint64))
 
     def _low_part(self, index: np.ndarray) -> np.ndarray:
         if not self._low_bits:
@@ -75,10 +82,10 @@ class EliasFano:
         high = self._select(self._ones, self._high, index) - index
         return (high << self._low_bits) | self._low_part(index)
 
-    def successor(self, target: np.ndarray) -> np.ndarray:
-        """The place of the first value at or above each target; ``length`` if there is none."""
+    def successor(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first value at or above each target (``length`` if there is none), and whether it is equal."""
         if not len(target) or not self.length:
-            return np.zeros(len(target), np.int64)
+            return np.zeros(len(target), np.int64), np.zeros(len(target), bool)
         high = target >> self._low_bits
         zeros = int(self._zeros[-1])
         # Values whose high part is h lie between the h-th and the next zero of the unary part.
@@ -86,6 +93,7 @@ class EliasFano:
         place = np.where(high > zeros, self.length, np.minimum(begin, self.length))
         end = np.where(high >= zeros, self.length, self._select(self._zeros, self._inverted, np.clip(high, 0, zeros - 1)) - high)
         end = np.minimum(end, self.length)
+        after = end.copy()
         low = target & ((1 << self._low_bits) - 1)
         while len(open_ := np.flatnonzero(place < end)):
             # Halve the range until the first low part that is large enough.
@@ -93,4 +101,6 @@ class EliasFano:
             small = self._low_part(middle) < low[open_]
             place[open_[small]] = middle[small] + 1
             end[open_[~small]] = middle[~small]
-        return place
+        equal = place < after
+        equal[equal] = self._low_part(place[equal]) == low[equal]
+        return place, equal

@@ -76,6 +76,14 @@ def _file_plan(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, pieces), np.repeat(pieces, pieces)
 
 
+def _by_file(file: np.ndarray, files: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by file, the files that occur, and where each begins in the order (one more at the end)."""
+    small = file.astype(np.min_scalar_type(files))  # sorts faster
+    order = np.argsort(small, kind="stable")
+    found, edges = np.unique(small[order], return_index=True)
+    return order, found, np.append(edges, len(order))
+
+
 @dataclass
 class Level:
     """The n-grams of one length: which file holds what, and totals of divided contexts.
@@ -136,7 +144,7 @@ class Level:
     def read(self, file: int) -> tuple[EliasFano, EliasFano, np.ndarray, np.ndarray]:
         """Pointers, successors, and the codes of successors and of contexts in a file."""
         if file not in self._open:
-            held = np.memmap(mappable_path(f"{self.path}-{file:06d}"), np.uint64, "r")
+            held = np.asarray(np.memmap(mappable_path(f"{self.path}-{file:06d}"), np.uint64, "r"))
             pointers = EliasFano(held)
             successors = EliasFano(held[pointers.size :])
             codes = held[pointers.size + successors.size :].view(np.uint8)
@@ -152,9 +160,8 @@ class Level:
         gain, spare, place = np.zeros(len(word)), np.ones(len(word)), np.full(len(word), -1)
         known = np.flatnonzero(context >= 0)
         file = self.file_of(context[known], word[known])
-        order = np.argsort(file, kind="stable")
-        files, edges = np.unique(file[order], return_index=True)
-        edges = np.append(edges, len(order))
+        order, files, edges = _by_file(file, len(self.first))
+        radix = self.vocabulary + 1  # unknown words count as word 0 here
         for number, begin_at, end_at in zip(files.tolist(), edges[:-1], edges[1:], strict=True):
             at = known[order[begin_at:end_at]]
             if self.pieces[number] > 1:
@@ -162,21 +169,22 @@ class Level:
             if self.before[number] == self.before[number + 1]:
                 continue  # no successors, no file
             pointers, successors, gains, spares = self.read(number)
-            contexts, which = np.unique(context[at] - self.first[number], return_inverse=True)
-            begin, end = pointers.at(contexts), pointers.at(contexts + 1)
+            # Each n-gram is looked up once, and in order, so that reads are close together.
+            grams, which = np.unique((context[at] - self.first[number]) * radix + word[at] + 1, return_inverse=True)
+            contexts = grams // radix
+            target = grams - contexts * radix
+            heads = np.concatenate([[True], contexts[1:] != contexts[:-1]])
+            contexts, owner = contexts[heads], np.cumsum(heads) - 1
+            begin = pointers.at(contexts)
             if self.pieces[number] == 1:
-                spare[at] = _DECODED[spares[contexts]][which]
+                spare[at] = _DECODED[spares[contexts]][owner[which]]
             # Successors are stored relative to the last one of the context before.
-            offset = np.where(begin > 0, successors.at(np.maximum(begin - 1, 0)), 0)
-            likely = np.flatnonzero((word[at] >= 0) & (end > begin)[which])
-            which = which[likely]
-            target = offset[which] + word[at[likely]] + 1
-            found = successors.successor(target)
-            inside = np.flatnonzero(found < end[which])
-            inside = inside[successors.at(found[inside]) == target[inside]]
-            hit, found = at[likely[inside]], found[inside]
-            gain[hit] = _DECODED[gains[found]] * self.share[number]
-            place[hit] = self.before[number] + found
+            offset = np.where(begin > 0, successors.at(np.maximum(begin - 1, 0)), 0)[owner]
+            end = pointers.at(contexts + 1)[owner]
+            found, equal = successors.successor(target + offset)
+            equal &= (target > 0) & (found < end)
+            gain[at] = np.where(equal, _DECODED[gains[np.where(equal, found, 0)]] * self.share[number], 0.0)[which]
+            place[at] = np.where(equal, self.before[number] + found, -1)[which]
         return gain, spare, place
 
 
@@ -207,7 +215,7 @@ class NgramTrie:
         if shard not in self._words:
             n = int(self.words_before[shard + 1] - self.words_before[shard])
             if n:
-                held = np.memmap(mappable_path(f"{self.folder}/words-{shard:05d}"), np.uint64, "r")
+                held = np.asarray(np.memmap(mappable_path(f"{self.folder}/words-{shard:05d}"), np.uint64, "r"))
                 self._words[shard] = (held[:n], held[n:])
             else:
                 self._words[shard] = (np.zeros(0, np.uint64),) * 2
@@ -340,10 +348,9 @@ def _write_level(texts: DataFrame, trie: NgramTrie, level: Level) -> pa.Table:
             context, numbers = context[known], numbers[known]
             file = level.file_of(context, numbers)
             keys = (context - level.first[file]) * level.vocabulary + numbers
-            order = np.argsort(file.astype(np.uint16) if len(level.first) <= 1 << 16 else file, kind="stable")
-            files, edges = np.unique(file[order], return_index=True)
-            for number, part in zip(files.tolist(), np.split(keys[order], edges[1:]), strict=False):
-                found, n = np.unique(part, return_counts=True)
+            order, files, edges = _by_file(file, len(level.first))
+            for number, begin, end in zip(files.tolist(), edges[:-1], edges[1:], strict=True):
+                found, n = np.unique(keys[order[begin:end]], return_counts=True)
                 yield pa.RecordBatch.from_pylist(
                     [{"file": number, "keys": _packed(np.diff(found, prepend=0)), "counts": _packed(n.astype(np.uint32))}],
                     pa.schema([("file", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]),
@@ -360,7 +367,8 @@ def _write_level(texts: DataFrame, trie: NgramTrie, level: Level) -> pa.Table:
         return _written(key[0].as_py(), n)
 
     listed = texts.mapInArrow(list_grams, "file long, keys binary, counts binary")
-    return listed.groupBy("file").applyInArrow(write_grams, _WRITTEN).toArrow()
+    # One partition a file, so that tasks do not grow with the number of files.
+    return listed.repartition(len(level.first), "file").groupBy("file").applyInArrow(write_grams, _WRITTEN).toArrow()
 
 
 def score_texts(docs: DataFrame, trie: NgramTrie, keep: list[str], text: str = "text") -> DataFrame:

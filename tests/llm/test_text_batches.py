@@ -43,4 +43,6 @@ def test_elias_fano_access_and_successor(values, targets):
     sequence = EliasFano(EliasFano.encode(values))
     assert (sequence.at(np.arange(len(values))) == values).all()
     targets = np.concatenate([np.array(targets, np.int64), values, values + 1])
-    assert (sequence.successor(targets) == np.searchsorted(values, targets)).all()
+    place, equal = sequence.successor(targets)
+    assert (place == np.searchsorted(values, targets)).all()
+    assert (equal == np.isin(targets, values)).all()
