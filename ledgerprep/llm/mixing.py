@@ -45,7 +45,8 @@ def mix_sources(
     The named sources together keep ``epochs`` times their present bytes of text, divided in
     proportion to ``weights``. Documents of other sources, null included, are passed through
     once. A source whose texts are all empty has no size to scale and is passed through too.
-    Repeated rows are drawn alike. Columns are those of ``docs``.
+    Repeated rows are drawn alike, as are rows that differ only in columns that cannot be
+    hashed (maps and variants). Columns are those of ``docs``.
 
     Only the table of rates is broadcast: it has one row for each entry of ``weights``.
     """
@@ -62,7 +63,8 @@ def mix_sources(
     everything = Window.partitionBy(F.lit(0))
     rate = epochs * F.col("weight") / F.sum("weight").over(everything) * F.sum("size").over(everything) / F.col("size")
     rates = sizes.withColumn("rate", rate).select("part", _poisson_steps(F.col("rate")).alias("steps"))
-    identity = F.xxhash64(F.lit(seed), *[f"row.`{c}`" for c in docs.columns if dict(docs.dtypes)[c] not in ("variant",)])
+    hashed = [f"row.`{name}`" for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    identity = F.xxhash64(F.lit(seed), *hashed)
     drawn = rows.withColumn("identity", identity).join(F.broadcast(rates), "part", "left")
     # 53 random bits as a number in [0, 1); the copies are the steps that it passes.
     uniform = F.shiftrightunsigned("identity", 11) * F.lit(2.0**-53)

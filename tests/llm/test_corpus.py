@@ -51,6 +51,9 @@ def test_mix_odd_rows(spark):
     assert mixing.mix_sources(docs, {"a": 1.0}).count() == 4
     assert mixing.mix_sources(docs.limit(0), {"a": 1.0}).count() == 0
     assert mixing.mix_sources(docs, {}).count() == 4
+    with_map = docs.withColumn("extra", F.create_map(F.lit("k"), "doc_id"))
+    assert mixing.mix_sources(with_map, {"a": 1.0}).columns == with_map.columns
+    assert mixing.mix_sources(with_map, {"a": 1.0}).count() == 4
 
 
 @pytest.mark.parametrize("file_tokens", [1 << 21, 100])
