@@ -89,6 +89,17 @@ def test_json_records_keep_nulls(spark, odd_dir):
     assert all(len(s) == len(JOURNAL_COLUMNS) for s in sample)
 
 
+def _stored_and_text_bytes(spark, folder) -> tuple[int, int]:
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.startswith("part-"))
+    return stored, spark.read.text(folder).selectExpr("sum(octet_length(value))").first()[0]
+
+
+def test_json_records_are_stored_compressed(spark, sf_tiny, tmp_path):
+    jobs.json_records_job(spark, sf_tiny, str(tmp_path))
+    stored, text = _stored_and_text_bytes(spark, str(tmp_path / "records"))
+    assert 0 < stored < text / 3
+
+
 def test_redelivery_merge_is_repeatable(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     out = tempfile.mkdtemp(prefix="job-")
