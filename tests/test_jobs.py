@@ -100,6 +100,12 @@ def test_json_records_are_stored_compressed(spark, sf_tiny, tmp_path):
     assert 0 < stored < text / 3
 
 
+def test_cleaning_run_stores_records_compressed(spark, sf_tiny, tmp_path):
+    jobs.journal_cleaning_run(spark, sf_tiny, str(tmp_path))
+    stored, text = _stored_and_text_bytes(spark, str(tmp_path / "records"))
+    assert 0 < stored < text / 3
+
+
 def test_redelivery_merge_is_repeatable(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     out = tempfile.mkdtemp(prefix="job-")
