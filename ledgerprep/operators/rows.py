@@ -17,6 +17,9 @@ from ledgerprep.schema import CRITICAL_FIELDS, LINEAGE_COLUMNS, REQUIRED_FIELDS
 
 EMPTY_FLAG = "is_empty_row"
 
+# So many keys of repeated lines, two numbers each, are sent to every task.
+FEW_KEYS = 1_000_000
+
 
 def content_columns(df: DataFrame, ignore: Sequence[str] = LINEAGE_COLUMNS) -> list[str]:
     """Columns that count as row content: all but the ignored ones."""
@@ -102,3 +105,17 @@ def any_null(df: DataFrame, fields: Sequence[str] = CRITICAL_FIELDS) -> Column:
     for f in fields:
         cond = cond | qcol(f).isNull()
     return cond
+
+
+def repeated_once(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``lines`` with one of each group of copies: rows equal in ``extract_id`` and ``row_num``.
+
+    ``repeated`` is a stored table with those two columns for every line that has copies. Only
+    these lines are brought together; all others pass without a shuffle or a sort.
+    """
+    keys = ["extract_id", "row_num"]
+    if repeated.count() <= FEW_KEYS:
+        repeated = F.broadcast(repeated)
+    same = lines["extract_id"].eqNullSafe(repeated["extract_id"]) & lines["row_num"].eqNullSafe(repeated["row_num"])
+    single = lines.join(repeated, same, "left_anti")
+    return single.unionByName(lines.join(repeated, same, "left_semi").dropDuplicates(keys))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -133,3 +134,14 @@ def test_skip_empty_rows_modes(spark):
     assert rows.skip_empty_rows(df, ["je_number"], mode="strict").count() == 1
     assert rows.skip_empty_rows(df, ["fiscal_year"], mode="strict").count() == 0
     assert rows.skip_empty_rows(df, None, mode="strict").count() == 2
+
+
+def test_repeated_once_moves_only_repeated_lines(spark, tmp_path):
+    given = [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, None, "d"), (2, None, "d"), (3, None, "e")]
+    spark.createDataFrame(given, "extract_id long, row_num long, text string").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    repeated = spark.createDataFrame([(1, 1), (2, None)], "extract_id long, row_num long")
+    once = rows.repeated_once(lines, repeated)
+    assert Counter(tuple(r) for r in once.collect()) == Counter(set(given))
+    single = once._jdf.queryExecution().sparkPlan().children().head().toString()
+    assert "LeftAnti" in single and "BroadcastHashJoin" in single and "Aggregate" not in single
