@@ -129,6 +129,21 @@ def test_quarantine_split(spark, odd_dir):
     assert quarantined.exceptAll(audit.quarantine_bad_lines(journal_lines(spark, odd_dir))).count() == 0
 
 
+def test_quarantine_writes_do_not_sort_lines(spark, sf_tiny, tmp_path, monkeypatch):
+    """A write split by a column sorts whole lines in every task."""
+    write, split_by = jobs._write, []
+
+    def noted(df, path, mode="overwrite", partition_by=None, **options):
+        split_by.append(partition_by)
+        write(df, path, mode, partition_by, **options)
+
+    monkeypatch.setattr(jobs, "_write", noted)
+    jobs.quarantine_job(spark, sf_tiny, str(tmp_path))
+    assert split_by and not any(split_by)
+    outcomes = {r.outcome for r in spark.read.parquet(str(tmp_path / "lines")).select("outcome").distinct().collect()}
+    assert outcomes == {"clean", "quarantine"}
+
+
 def test_redelivery_upsert_rewrites_only_touched_buckets(spark, data_root):
     from pyspark.sql import functions as F
 
