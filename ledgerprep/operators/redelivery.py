@@ -44,8 +44,8 @@ def merge_deliveries(
     or holding lines of a delivery that has since lost are read, and rows of deliveries present in ``lines`` are replaced by the new copy. The
     result holds, for every touched bucket, exactly the lines of each file's winning
     delivery, with repeated lines kept. A bucket left without lines gets one row without an
-    extract, so that overwriting clears it; readers skip such rows. The result is materialised, so it can overwrite the
-    buckets it was read from.
+    extract, so that overwriting clears it; readers skip such rows. With ``existing`` the result
+    is materialised, so it can overwrite the buckets it was read from.
     """
     winners = winning_extracts(extracts)
     names = extracts.select("extract_id", "file_name")
@@ -60,8 +60,8 @@ def merge_deliveries(
         previous = existing.join(touched, BUCKET, "left_semi").join(delivered, "extract_id", "left_anti")
         combined = previous.unionByName(incoming)
     kept = combined.join(winners.select("extract_id"), "extract_id", "left_semi")
-    kept = materialise(kept)
     if existing is None:
         return kept
+    kept = materialise(kept)
     emptied = touched.join(kept.select(BUCKET).distinct(), BUCKET, "left_anti")
     return kept.unionByName(emptied, allowMissingColumns=True)

@@ -119,6 +119,18 @@ def test_redelivery_merge_is_repeatable(spark, data_root):
     assert winners.select("file_name").distinct().count() == extracts.where("status = 'loaded'").select("file_name").distinct().count()
 
 
+def test_redelivery_merge_brings_buckets_together(spark, tmp_path):
+    """A bucket's lines come from several input files but are written by one task."""
+    fields = ["A"] * len(JOURNAL_FIELDS)
+    lines = spark.createDataFrame([(e, r, None, *fields) for r in range(8) for e in (1, 2, 3)], JOURNAL_SCHEMA)
+    lines.repartition(8, "row_num").write.parquet(str(tmp_path / "journal_lines.parquet"))
+    extracts = spark.createDataFrame([(e, f"file{e}", None) for e in (1, 2, 3)], "extract_id long, file_name string, received_at timestamp")
+    extracts.write.parquet(str(tmp_path / "ledger_extracts.parquet"))
+    assert jobs.journal_redelivery_merge(spark, str(tmp_path), str(tmp_path / "out")).count() == 24
+    buckets = [d for d in (tmp_path / "out" / "journal").iterdir() if d.is_dir()]
+    assert buckets and all(len(list(d.glob("part-*"))) == 1 for d in buckets)
+
+
 def test_quarantine_split(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="job-")
     quarantined = jobs.quarantine_job(spark, odd_dir, out)
